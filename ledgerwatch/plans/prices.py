@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators import bars as B
 from ledgerwatch.operators.joins import null_safe_join
 from ledgerwatch.operators.series import moving_average, preview
+from ledgerwatch.plans import _sql as q
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.files import write_csv
 from ledgerwatch.sources.tables import read_table
@@ -131,3 +132,136 @@ def price_smoothing_job(spark: SparkSession, tables_dir: str, output_dir: str |
     ``output_dir`` or a fresh folder under the checkpoint folder."""
     out = output_dir or scratch_path(spark, "price_smoothing")
     return price_smoothing(spark, read_table(spark, tables_dir, "bar_tsv_lines"), out)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _order_sql(prefix: str = "") -> str:
+    return ", ".join(f"{prefix}{c} ASC NULLS FIRST" for c in B.SERIES_ORDER)
+
+
+_SERIES_SQL = "feed, symbol, timeframe"
+_WINDOW_SQL = f"PARTITION BY {_SERIES_SQL} ORDER BY {_order_sql()}"
+
+BARS_MOVING_AVERAGE_SQL = f"""
+SELECT feed, symbol, timeframe, bar_time, received_at, close,
+       avg(close) OVER ({_WINDOW_SQL} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM fx_bars
+"""
+
+SERIES_EXTENTS_SQL = f"""
+SELECT feed, symbol, timeframe, count(*) AS bars,
+       max(greatest(high, open, close)) AS max_price, min(least(low, open, close)) AS min_price,
+       max(greatest(high, open, close)) - min(least(low, open, close)) AS price_range,
+       max(volume) AS max_volume
+FROM fx_bars GROUP BY {_SERIES_SQL}
+"""
+
+CANDLE_SHAPES_SQL = """
+SELECT feed, symbol, timeframe, bar_time, received_at,
+       CASE WHEN open IS NULL OR close IS NULL THEN NULL WHEN close > open THEN 'up' ELSE 'down' END AS direction,
+       CASE WHEN open IS NULL OR close IS NULL THEN NULL ELSE least(open, close) END AS body_low,
+       CASE WHEN open IS NULL OR close IS NULL THEN NULL ELSE greatest(open, close) END AS body_high,
+       high - low AS bar_range
+FROM fx_bars
+"""
+
+
+def _scaled(price: str) -> str:
+    return f"CASE WHEN e.price_range = 0 THEN NULL ELSE (e.max_price - b.{price}) / e.price_range END"
+
+
+SCALED_BARS_SQL = f"""
+SELECT b.feed, b.symbol, b.timeframe, b.bar_time, b.received_at,
+       {_scaled('open')} AS y_open, {_scaled('high')} AS y_high, {_scaled('low')} AS y_low, {_scaled('close')} AS y_close,
+       CASE WHEN e.max_volume = 0 THEN NULL ELSE CAST(b.volume AS DOUBLE) / e.max_volume END AS volume_share
+FROM fx_bars b JOIN ({SERIES_EXTENTS_SQL}) e USING ({_SERIES_SQL})
+"""
+
+_INDEXED_SQL = f"SELECT *, CAST(row_number() OVER ({_WINDOW_SQL}) - 1 AS BIGINT) AS bar_index FROM fx_bars"
+_LABEL_SQL = "CASE WHEN bar_index % 5 = 0 THEN strftime(bar_time, '%Y-%m-%dT%H:%M') END"
+
+BAR_INDEX_LABELS_SQL = f"""
+SELECT feed, symbol, timeframe, bar_time, received_at, bar_index, {_LABEL_SQL} AS time_label
+FROM ({_INDEXED_SQL})
+"""
+
+_BAR_MATCH_SQL = " AND ".join(
+    [f"f.{c} = b.{c}" for c in B.SERIES]
+    + ["f.bar_time IS NOT DISTINCT FROM b.bar_time"]
+    + [f"f.{c} IS NOT DISTINCT FROM b.{c}" for c in B.BAR_VALUES]
+)
+_FLAGS_SQL = (
+    "SELECT flag_id, feed, symbol, timeframe, bar.time AS bar_time, "
+    + ", ".join(f"bar.{c} AS {c}" for c in B.BAR_VALUES)
+    + ", anomaly_types FROM bar_flags"
+)
+
+FLAG_BAR_MATCH_SQL = f"""
+SELECT f.flag_id, f.feed, f.symbol, f.timeframe, min(b.bar_index) AS bar_index,
+       coalesce(array_to_string(any_value(f.anomaly_types), ','), '') AS labels
+FROM ({_FLAGS_SQL}) f JOIN ({_INDEXED_SQL}) b ON {_BAR_MATCH_SQL}
+GROUP BY f.flag_id, f.feed, f.symbol, f.timeframe
+"""
+
+UNMATCHED_BAR_FLAGS_SQL = f"""
+SELECT f.flag_id, f.feed, f.symbol, f.timeframe, f.bar_time, f.anomaly_types
+FROM ({_FLAGS_SQL}) f WHERE NOT EXISTS (SELECT 1 FROM fx_bars b WHERE {_BAR_MATCH_SQL})
+"""
+
+SMOOTHED_BARS_PREVIEW_SQL = f"""
+SELECT feed, symbol, timeframe, bar_time, received_at, close, moving_avg FROM (
+  SELECT *, avg(close) OVER ({_WINDOW_SQL} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg FROM fx_bars
+) ORDER BY bar_time ASC NULLS FIRST, feed ASC NULLS FIRST, symbol ASC NULLS FIRST, timeframe ASC NULLS FIRST,
+  {', '.join(f'{c} ASC NULLS FIRST' for c in B.SERIES_ORDER[1:])}
+LIMIT 20
+"""
+
+BAR_CHART_DATA_SQL = f"""
+WITH b AS ({_INDEXED_SQL}),
+e AS ({SERIES_EXTENTS_SQL}),
+m AS ({FLAG_BAR_MATCH_SQL}),
+g AS (SELECT feed, symbol, timeframe, bar_index, list(labels ORDER BY flag_id) AS flag_labels
+      FROM m GROUP BY feed, symbol, timeframe, bar_index)
+SELECT b.feed, b.symbol, b.timeframe, b.bar_index, b.bar_time, b.received_at,
+       b.open, b.high, b.low, b.close, b.volume,
+       CASE WHEN b.bar_index % 5 = 0 THEN strftime(b.bar_time, '%Y-%m-%dT%H:%M') END AS time_label,
+       CASE WHEN b.open IS NULL OR b.close IS NULL THEN NULL WHEN b.close > b.open THEN 'up' ELSE 'down' END AS direction,
+       CASE WHEN b.open IS NULL OR b.close IS NULL THEN NULL ELSE least(b.open, b.close) END AS body_low,
+       CASE WHEN b.open IS NULL OR b.close IS NULL THEN NULL ELSE greatest(b.open, b.close) END AS body_high,
+       b.high - b.low AS bar_range,
+       {_scaled('open')} AS y_open, {_scaled('high')} AS y_high, {_scaled('low')} AS y_low, {_scaled('close')} AS y_close,
+       CASE WHEN e.max_volume = 0 THEN NULL ELSE CAST(b.volume AS DOUBLE) / e.max_volume END AS volume_share,
+       g.flag_labels
+FROM b JOIN e USING ({_SERIES_SQL})
+LEFT JOIN g ON b.feed = g.feed AND b.symbol = g.symbol AND b.timeframe = g.timeframe AND b.bar_index = g.bar_index
+"""
+
+
+def _bar_tsv_scan_sql() -> str:
+    dotted = r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]$"
+    iso = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+    time = (
+        f"CASE WHEN regexp_matches(f[1], '{dotted}') THEN try_strptime(f[1], '%Y.%m.%d %H:%M') "
+        f"WHEN regexp_matches(f[1], '{iso}') THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S') END"
+    )
+    prices = ", ".join(f"{q.finite_decimal(f'f[{i}]')} AS {c}" for i, c in enumerate(["open", "high", "low", "close"], start=2))
+    volume = "CASE WHEN regexp_matches(f[6], '^[+-]?[0-9]+$') THEN TRY_CAST(f[6] AS INTEGER) END"
+    return f"""
+WITH l AS (SELECT src_file, line_no, regexp_replace(line, '\\r$', '') AS t FROM bar_tsv_lines),
+h AS (SELECT src_file, t AS header FROM l WHERE line_no = 1),
+d AS (
+  SELECT l.src_file, l.line_no, string_split(l.t, chr(9)) AS f
+  FROM l LEFT JOIN h USING (src_file)
+  WHERE l.line_no <> 1 AND NOT regexp_matches(l.t, '^{q.WS}*$') AND (h.header IS NULL OR l.t <> h.header)
+), ty AS (SELECT src_file, line_no, {time} AS time, {prices}, {volume} AS volume FROM d)
+SELECT * FROM ty WHERE time IS NOT NULL
+"""
+
+
+BAR_TSV_SCAN_SQL = _bar_tsv_scan_sql()
+
+PRICE_SMOOTHING_SQL = f"""
+SELECT *, avg(close) OVER (PARTITION BY src_file ORDER BY time, line_no ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
+FROM ({BAR_TSV_SCAN_SQL})
+"""
