@@ -7,29 +7,32 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions._util import ColumnOrName, as_col
 
-# Java's \s: space, tab, newline, vertical tab, form feed, carriage return.
-_WS = r"[ \t\n\x0B\f\r]"
+# White space as Java's \s sees it: space, tab, newline, vertical tab, form
+# feed, carriage return.
+WS_CHARS = " \t\n\x0b\f\r"
 
-# One comma-separated field, with the comma that precedes it. A field that
+# One comma-separated field with the comma before it (the line gets a leading
+# comma, so every match is non-empty and no field is skipped). A field that
 # starts with a double quote runs to its closing quote and may contain commas
 # and doubled quotes; any other field runs to the next comma. Possessive
 # quantifiers keep long quoted fields from growing the regex stack.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove surrounding white space (not only spaces, unlike ``F.trim``)."""
-    return F.regexp_replace(as_col(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(as_col(c), F.lit(WS_CHARS))
 
 
 def drop_trailing_cr(c: ColumnOrName) -> Column:
     """Remove exactly one carriage return at the very end of a line."""
-    return F.regexp_replace(as_col(c), r"\r\z", "")
+    text = as_col(c)
+    return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
 def is_blank(c: ColumnOrName) -> Column:
     """True for an empty line or one made only of white space."""
-    return as_col(c).rlike(rf"^{_WS}*\z")
+    return strip_ws(c) == F.lit("")
 
 
 def _unquote(field: Column) -> Column:
@@ -46,7 +49,7 @@ def csv_fields(line: ColumnOrName) -> Column:
     kept; empty fields become NULL elements. A line of six commas gives seven
     NULLs.
     """
-    raw = F.regexp_extract_all(as_col(line), F.lit(CSV_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), as_col(line)), F.lit(CSV_FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 
 

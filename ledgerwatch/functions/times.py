@@ -17,20 +17,13 @@ from ledgerwatch.functions.text import strip_ws
 _HOUR = r"([01][0-9]|2[0-3])"
 _MINUTE = r"([0-5][0-9])"
 
-DAY_FIRST_PATTERN = rf"^([0-9]{{2}})-([0-9]{{2}})-([0-9]{{4}}) {_HOUR}:{_MINUTE}$"
-BAR_DOTTED_PATTERN = rf"^([0-9]{{4}})\.([0-9]{{2}})\.([0-9]{{2}}) {_HOUR}:{_MINUTE}$"
-BAR_ISO_PATTERN = rf"^([0-9]{{4}})-([0-9]{{2}})-([0-9]{{2}}) {_HOUR}:{_MINUTE}:{_MINUTE}$"
+DAY_FIRST_PATTERN = rf"^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} {_HOUR}:{_MINUTE}$"
+BAR_DOTTED_PATTERN = rf"^[0-9]{{4}}\.[0-9]{{2}}\.[0-9]{{2}} {_HOUR}:{_MINUTE}$"
+BAR_ISO_PATTERN = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} {_HOUR}:{_MINUTE}:{_MINUTE}$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
-def _assemble(text: Column, pattern: str, order: tuple[int, ...], seconds: bool) -> Column:
-    year, month, day, hour, minute = (_part(text, pattern, g) for g in order)
-    secs = _part(text, pattern, 6) if seconds else F.lit(0)
-    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, secs)
-    return F.when(text.rlike(pattern), stamp)
+def _int_at(text: Column, pos: int, length: int) -> Column:
+    return text.substr(pos, length).try_cast("int")
 
 
 def parse_day_first(c: ColumnOrName, strip: bool = True) -> Column:
@@ -38,15 +31,24 @@ def parse_day_first(c: ColumnOrName, strip: bool = True) -> Column:
 
     Surrounding white space is removed first when ``strip`` is true. Unpadded
     fields, trailing seconds, other layouts and impossible dates give NULL.
+    The layout is checked once; the fields are then read by position.
     """
     text = strip_ws(c) if strip else as_col(c)
-    return _assemble(text, DAY_FIRST_PATTERN, (3, 2, 1, 4, 5), seconds=False)
+    stamp = F.try_make_timestamp_ntz(
+        _int_at(text, 7, 4), _int_at(text, 4, 2), _int_at(text, 1, 2), _int_at(text, 12, 2), _int_at(text, 15, 2), F.lit(0)
+    )
+    return F.when(text.rlike(DAY_FIRST_PATTERN), stamp)
 
 
 def parse_bar_time(c: ColumnOrName) -> Column:
-    """Parse a bar time written as ``yyyy.MM.dd HH:mm`` or ``yyyy-MM-dd HH:mm:ss``."""
+    """Parse a bar time written as ``yyyy.MM.dd HH:mm`` or ``yyyy-MM-dd HH:mm:ss``.
+
+    Both layouts keep year, month, day, hour and minute at the same places.
+    """
     text = as_col(c)
-    return F.coalesce(
-        _assemble(text, BAR_DOTTED_PATTERN, (1, 2, 3, 4, 5), seconds=False),
-        _assemble(text, BAR_ISO_PATTERN, (1, 2, 3, 4, 5), seconds=True),
+    iso = text.rlike(BAR_ISO_PATTERN)
+    secs = F.when(iso, _int_at(text, 18, 2)).otherwise(F.lit(0))
+    stamp = F.try_make_timestamp_ntz(
+        _int_at(text, 1, 4), _int_at(text, 6, 2), _int_at(text, 9, 2), _int_at(text, 12, 2), _int_at(text, 15, 2), secs
     )
+    return F.when(iso | text.rlike(BAR_DOTTED_PATTERN), stamp)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions import clean_amount
 from ledgerwatch.functions._util import ColumnOrName, as_col
 from ledgerwatch.operators.joins import lookup_join
+from ledgerwatch.session import materialize
 
 GROUP = "_group"
 
@@ -101,3 +102,30 @@ def score_transactions(df: DataFrame, account: str = "account_id", amount: str =
     keys = [*partition_keys, GROUP]
     scored = with_group_stats(valid, keys, amount, ddof, strategy, **join_options)
     return with_zscore(scored, amount).drop(GROUP)
+
+
+def file_checked_stats(typed: DataFrame, bad: Column, line: str, file: str = "src_file",
+                       account: str = "account_id", value: str = "amount", ddof: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Validate whole files and profile their accounts in one aggregation.
+
+    ``typed`` holds one row per data line; ``bad`` marks lines that reject
+    their file. Returns ``(files, stats)``: ``files`` has one row per file
+    (``rows``, ``first_bad_line``, ``accepted``); ``stats`` has ``n``,
+    ``mean`` and ``stddev`` per (file, pooled account) of accepted files only.
+    Both come from a single grouped pass, written to the checkpoint folder.
+    """
+    good_value = F.when(~bad, F.col(value))
+    per_group = typed.withColumn(GROUP, account_group(account)).groupBy(file, GROUP).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(F.when(bad, F.col(line))).alias("first_bad_line"),
+        F.count(good_value).alias("n"),
+        F.avg(good_value).alias("mean"),
+        _deviation(good_value, ddof).alias("stddev"),
+    )
+    per_group = materialize(per_group)
+    files = per_group.groupBy(file).agg(
+        F.sum("rows").cast("long").alias("rows"), F.min("first_bad_line").cast("long").alias("first_bad_line")
+    ).withColumn("accepted", F.col("first_bad_line").isNull())
+    accepted = files.filter(F.col("accepted")).select(file)
+    stats = per_group.join(accepted, file, "left_semi").select(file, GROUP, "n", "mean", "stddev")
+    return files, stats

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import report
 from ledgerwatch.operators.rules import classify
-from ledgerwatch.operators.scoring import score_transactions
+from ledgerwatch.operators.joins import lookup_join
+from ledgerwatch.operators.scoring import GROUP, account_group, file_checked_stats, zscore
 from ledgerwatch.plans import _sql as q
 from ledgerwatch.plans.transactions import lenient_detection, report_rejected
 from ledgerwatch.session import materialize
-from ledgerwatch.sources.csv_lines import file_validation, scan_csv_lines, strict_rows
+from ledgerwatch.sources.csv_lines import _typed, file_validation, scan_csv_lines, strict_rows
 from ledgerwatch.sources.tables import TXN_COLUMNS, read_table
 
 LINE_ID = ["src_file", "line_no"]
@@ -57,24 +58,30 @@ def strict_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict_rows(lines, validation=validation)
 
 
-def strict_csv_detection(lines: DataFrame, validation: DataFrame | None = None,
-                         z_threshold: float = 3.0, amount_threshold: float = 50000.0,
-                         **join_options) -> DataFrame:
-    """Nested strict anomalies: each accepted file scored on its own (population
-    deviation per file and account), signed z in the reason."""
-    rows = strict_rows(lines, validation=validation, **join_options)
-    scored = score_transactions(rows, ddof=0, partition_keys=["src_file"], **join_options)
-    flagged = classify(scored, style="signed", z_threshold=z_threshold, amount_threshold=amount_threshold)
-    return flagged.select(*LINE_ID, F.struct(*[F.col(c) for c in TXN_COLUMNS]).alias("data"), "anomaly_types", "reason")
+def strict_csv_detection(lines: DataFrame, z_threshold: float = 3.0, amount_threshold: float = 50000.0,
+                         **join_options) -> tuple[DataFrame, DataFrame]:
+    """Nested strict anomalies and the per-file validation behind them.
+
+    File validity and per-(file, account) population statistics come from one
+    grouped pass; each accepted file is scored on its own, with the signed z
+    in the reason. Returns ``(anomalies, files)``.
+    """
+    typed = _typed(lines, "line_no")
+    files, stats = file_checked_stats(typed, ~F.col("_valid"), line="line_no")
+    good = typed.filter(F.col("_valid")).drop("_valid", "_is_data").withColumn(GROUP, account_group("account_id"))
+    scored = lookup_join(good, stats, ["src_file", GROUP], weight="n", **join_options).drop("n", GROUP)
+    flagged = classify(scored.withColumn("zscore", zscore()), style="signed",
+                       z_threshold=z_threshold, amount_threshold=amount_threshold)
+    anomalies = flagged.select(*LINE_ID, F.struct(*[F.col(c) for c in TXN_COLUMNS]).alias("data"), "anomaly_types", "reason")
+    return anomalies, files
 
 
 def strict_csv_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every file whole, report rejected ones, score accepted files,
     print the summary and return the nested anomalies."""
-    lines = _lines(spark, tables_dir)
-    validation = materialize(file_validation(lines))
-    report_rejected(validation)
-    anomalies = materialize(strict_csv_detection(lines, validation=validation))
+    anomalies, files = strict_csv_detection(_lines(spark, tables_dir))
+    report_rejected(files)
+    anomalies = materialize(anomalies)
     report.print_summary(anomalies)
     return anomalies
 
@@ -82,7 +89,7 @@ def strict_csv_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # A DuckDB reading of the lines: split into fields with the same quoting rules.
 
-_FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+_FIELD_RE = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _scan_sql() -> str:
@@ -91,7 +98,7 @@ def _scan_sql() -> str:
         "nullif(CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
         "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END, '')"
     )
-    fields = f"list_transform(regexp_extract_all(t, '{_FIELD_RE}', 1), lambda f: {unquote})"
+    fields = f"list_transform(regexp_extract_all(',' || t, '{_FIELD_RE}', 1), lambda f: {unquote})"
     cols = ", ".join(f"fs[{i + 1}] AS {c}" for i, c in enumerate(TXN_COLUMNS))
     return f"""
 WITH l AS (SELECT src_file, line_no, {text} AS t FROM txn_csv_lines),
@@ -119,7 +126,7 @@ WITH l AS (SELECT src_file, line_no, regexp_replace(line, '\\r$', '') AS t FROM
 d AS (SELECT src_file, line_no, t, line_no <> 1 AND NOT regexp_matches(t, '^{q.WS}*$') AS is_data FROM l),
 f AS (
   SELECT src_file, line_no, is_data,
-         list_transform(regexp_extract_all(t, '{_FIELD_RE}', 1),
+         list_transform(regexp_extract_all(',' || t, '{_FIELD_RE}', 1),
            lambda f: nullif(CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                             THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, '')) AS fs
   FROM d

@@ -21,7 +21,14 @@ from ledgerwatch.functions import clean_amount, parse_day_first, strict_amount
 from ledgerwatch.operators import report
 from ledgerwatch.operators.joins import lookup_join
 from ledgerwatch.operators.rules import classify
-from ledgerwatch.operators.scoring import GROUP, account_group, group_stats, score_transactions, zscore
+from ledgerwatch.operators.scoring import (
+    GROUP,
+    account_group,
+    file_checked_stats,
+    group_stats,
+    score_transactions,
+    zscore,
+)
 from ledgerwatch.plans import _sql as q
 from ledgerwatch.session import materialize
 from ledgerwatch.sources.tables import TXN_COLUMNS, read_table
@@ -319,7 +326,7 @@ def strict_detection(txn: DataFrame, z_threshold: float = 3.0, amount_threshold:
     """Strict anomalies and the per-file validation behind them.
 
     Returns ``(anomalies, files)``. ``files`` has one row per source file:
-    ``src_file, rows, accepted, first_bad_line``. Anomalies come only from
+    ``src_file, rows, first_bad_line, accepted``. Anomalies come only from
     accepted files and are scored per file and account with the population
     deviation; they are nested: ``src_file, src_line, data, anomaly_types,
     reason`` with the signed z (half-up, 2 places) in the reason.
@@ -330,18 +337,12 @@ def strict_detection(txn: DataFrame, z_threshold: float = 3.0, amount_threshold:
         "txn_id", "account_id",
         strict_amount("amount").alias("amount"),
         "merchant", "txn_type", "location",
-    ).withColumn(GROUP, account_group("account_id"))
+    )
     bad = F.col("txn_time").isNull() | F.col("amount").isNull()
-    files = typed.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min(F.when(bad, F.col("src_line"))).alias("first_bad_line"),
-    ).withColumn("accepted", F.col("first_bad_line").isNull())
-    files = materialize(files)
-
-    good = typed.filter(~bad)
-    stats = group_stats(good, ["src_file", GROUP], "amount", ddof=0)
-    stats = stats.join(files.filter("accepted").select("src_file"), "src_file", "left_semi")
-    scored = lookup_join(good, stats, ["src_file", GROUP], weight="n", **join_options).drop("n")
+    files, stats = file_checked_stats(typed, bad, line="src_line")
+    good = typed.filter(~bad).withColumn(GROUP, account_group("account_id"))
+    # Rows of rejected files find no statistics and drop out of the inner join.
+    scored = lookup_join(good, stats, ["src_file", GROUP], weight="n", **join_options).drop("n", GROUP)
     scored = scored.withColumn("zscore", zscore("amount", "mean", "stddev"))
     flagged = classify(scored, style="signed", z_threshold=z_threshold, amount_threshold=amount_threshold)
     anomalies = flagged.select(
@@ -404,3 +405,4 @@ FROM z WHERE {zf} OR {hf}
 
 STRICT_DETECTION_SQL = _strict_sql()
 STRICT_ANOMALY_LABEL_COUNTS_SQL = _label_counts_with_total_sql(STRICT_DETECTION_SQL)
+LENIENT_LABEL_COUNTS_WITH_TOTAL_SQL = _label_counts_with_total_sql(LENIENT_DETECTION_SQL)
