@@ -17,7 +17,7 @@ from ledgerwatch.operators.joins import null_safe_join
 from ledgerwatch.operators.series import moving_average, preview
 from ledgerwatch.plans import _sql as q
 from ledgerwatch.session import scratch_path
-from ledgerwatch.sources.files import write_csv
+from ledgerwatch.sources.files import read_csv, write_csv
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.tsv_lines import scan_bar_lines
 
@@ -120,7 +120,7 @@ def price_smoothing(spark: SparkSession, lines: DataFrame, output_dir: str, show
     time order, and return the saved result read back."""
     smoothed = smooth_tsv_bars(scan_bar_lines(lines))
     write_csv(smoothed, output_dir)
-    saved = spark.read.schema(smoothed.schema).csv(output_dir)
+    saved = read_csv(spark, output_dir, smoothed.schema)
     head = preview(saved, ["time", "src_file", "line_no"], PREVIEW_ROWS).collect()
     for row in head:
         show("\t".join("" if v is None else str(v) for v in row))

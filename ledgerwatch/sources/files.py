@@ -42,6 +42,11 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+# Text is written as given (no trimming) with RFC 4180 quoting: a quote
+# inside a quoted field is doubled.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     """Write ``df`` as comma-separated part files, replacing the folder.
 
@@ -51,4 +56,9 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     for field in df.schema.fields:
         if field.dataType.typeName() == "array":
             out = out.withColumn(field.name, F.array_join(field.name, ","))
-    out.write.mode("overwrite").option("header", header).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("header", header).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema, header: bool = False) -> DataFrame:
+    """Read CSV files written by :func:`write_csv` back with a known schema."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", header).csv(path)
