@@ -21,9 +21,12 @@ _INF = float("inf")
 
 
 def finite_decimal(c: ColumnOrName) -> Column:
-    """The text as a double if it is a decimal number with a finite value, else NULL."""
-    text = as_col(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    """The text as a double if it is a decimal number with a finite value, else NULL.
+
+    The text is read once: the whole-text match is empty when the text is not
+    a decimal, and the empty string casts to NULL.
+    """
+    value = F.regexp_extract(as_col(c), DECIMAL_PATTERN, 0).try_cast("double")
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 
