@@ -84,3 +84,25 @@ def test_bucketed_plan_has_no_single_partition_window(spark):
     plan = moving_average(df, "close", ["feed"], ["time", "seq"], bucket=F.to_date("time"))._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_expand_copies_in_chunks(spark):
+    from ledgerwatch.operators.series import expand_copies
+
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "k string, _copies long")
+    got = sorted((r["k"], r["_copy"]) for r in expand_copies(df, chunk=3).collect())
+    assert got == [("a", i) for i in range(7)] + [("b", 0)] + [("c", i) for i in range(3)]
+
+
+def test_many_copies_of_one_bar(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [("s", start + dt.timedelta(minutes=30 * i), i, float(100 + i)) for i in range(6)]
+    rows += [rows[3]] * 40  # one bar delivered 41 times
+    df = _bars(spark, rows)
+    bucket = F.to_date("time")
+    for n in [2, 3, 5]:
+        plain = sorted((r["seq"], r["moving_avg"]) for r in moving_average(df, "close", ["feed"], ["time", "seq"], n=n).collect())
+        bucketed = sorted((r["seq"], r["moving_avg"]) for r in moving_average(df, "close", ["feed"], ["time", "seq"], n=n, bucket=bucket).collect())
+        assert plain == bucketed
+    positions = sorted(r["position"] for r in series_positions(df, ["feed"], ["time", "seq"], bucket=bucket).collect())
+    assert positions == list(range(46))
