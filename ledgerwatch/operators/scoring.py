@@ -90,18 +90,33 @@ def with_zscore(df: DataFrame, value: str = "amount", out: str = "zscore") -> Da
     return df.withColumn(out, zscore(value))
 
 
+SCORED = "_scored"
+
+
 def score_transactions(df: DataFrame, account: str = "account_id", amount: str = "amount",
                        ddof: int = 1, partition_keys: Sequence[str] = (), strategy: str = "join",
                        **join_options) -> DataFrame:
-    """Drop unusable amounts, then add ``mean``, ``stddev`` and signed ``zscore``.
+    """Keep rows with a usable amount and add ``mean``, ``stddev`` and signed ``zscore``.
 
     Groups are ``partition_keys`` (for example the source file) plus the pooled
-    account key; repeated rows all count.
+    account key; repeated rows all count. With the join strategy, rows without
+    a usable amount are not filtered out beforehand: they carry a false
+    validity key, match no statistics row and drop out of the join. A filter
+    on the parsed amount would be pushed below the parsing projection and make
+    Spark parse every amount twice.
     """
-    valid = drop_invalid_amounts(df, amount).withColumn(GROUP, account_group(account))
+    rows = df
+    if dict(df.dtypes)[amount] == "string":
+        rows = rows.withColumn(amount, clean_amount(amount))
+    rows = rows.withColumn(GROUP, account_group(account))
     keys = [*partition_keys, GROUP]
-    scored = with_group_stats(valid, keys, amount, ddof, strategy, **join_options)
-    return with_zscore(scored, amount).drop(GROUP)
+    if strategy == "window":
+        valid = rows.filter(F.col(amount).isNotNull())
+        return with_zscore(with_group_stats(valid, keys, amount, ddof, strategy), amount).drop(GROUP)
+    rows = rows.withColumn(SCORED, F.col(amount).isNotNull())
+    stats = group_stats(rows, keys, amount, ddof).filter(F.col("n") > 0).withColumn(SCORED, F.col("n") > 0)
+    scored = lookup_join(rows, stats, [*keys, SCORED], how="inner", weight="n", **join_options)
+    return with_zscore(scored.drop("n", SCORED), amount).drop(GROUP)
 
 
 def file_checked_stats(typed: DataFrame, bad: Column, line: str, file: str = "src_file",

@@ -23,6 +23,7 @@ from ledgerwatch.operators.joins import lookup_join
 from ledgerwatch.operators.rules import classify
 from ledgerwatch.operators.scoring import (
     GROUP,
+    SCORED,
     account_group,
     file_checked_stats,
     group_stats,
@@ -81,8 +82,10 @@ SELECT src_file, src_line, txn_time, {q.day_first('txn_time')} AS parsed_time FR
 
 def account_stats(txn: DataFrame, ddof: int) -> DataFrame:
     """Per pooled account: ``n``, ``mean`` and ``stddev`` of usable amounts."""
-    valid = txn.select(account_group("account_id").alias(GROUP), clean_amount("amount").alias("amount"))
-    stats = group_stats(valid.filter(F.col("amount").isNotNull()), [GROUP], "amount", ddof)
+    # Aggregates skip NULL amounts, so no row filter is needed (one that would
+    # make Spark parse each amount twice); groups without usable amounts go.
+    amounts = txn.select(account_group("account_id").alias(GROUP), clean_amount("amount").alias("amount"))
+    stats = group_stats(amounts, [GROUP], "amount", ddof).filter(F.col("n") > 0)
     return stats.select(F.col(GROUP).alias("account_id"), "n", "mean", "stddev")
 
 
@@ -169,13 +172,14 @@ FROM (SELECT * EXCLUDE (amount), {q.clean_amount('amount')} AS amount FROM txn_r
 def detector_variant_comparison(spark: SparkSession, tables_dir: str, **join_options) -> DataFrame:
     """Rows on which the sample and population z-score rules disagree."""
     t = _txn(spark, tables_dir).select(*ROW_ID, "txn_id", "account_id", clean_amount("amount").alias("amount"))
-    valid = t.filter(F.col("amount").isNotNull()).withColumn(GROUP, account_group("account_id"))
+    rows = t.withColumn(GROUP, account_group("account_id")).withColumn(SCORED, F.col("amount").isNotNull())
     v = F.col("amount")
-    stats = valid.groupBy(GROUP).agg(
+    stats = rows.groupBy(GROUP).agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("sd_sample"), F.stddev_pop(v).alias("sd_population"),
-    )
-    scored = lookup_join(valid, stats, [GROUP], weight="n", **join_options)
+    ).filter(F.col("n") > 0).withColumn(SCORED, F.col("n") > 0)
+    # Rows without a usable amount match no statistics row (see score_transactions).
+    scored = lookup_join(rows, stats, [GROUP, SCORED], weight="n", **join_options)
     scored = scored.withColumn("z_sample", zscore("amount", "mean", "sd_sample")).withColumn(
         "z_population", zscore("amount", "mean", "sd_population")
     )
@@ -340,9 +344,10 @@ def strict_detection(txn: DataFrame, z_threshold: float = 3.0, amount_threshold:
     )
     bad = F.col("txn_time").isNull() | F.col("amount").isNull()
     files, stats = file_checked_stats(typed, bad, line="src_line")
-    good = typed.filter(~bad).withColumn(GROUP, account_group("account_id"))
-    # Rows of rejected files find no statistics and drop out of the inner join.
-    scored = lookup_join(good, stats, ["src_file", GROUP], weight="n", **join_options).drop("n", GROUP)
+    keyed = typed.withColumn(GROUP, account_group("account_id"))
+    # Only accepted files have statistics, and all their rows are valid, so
+    # rows of rejected files drop out of the inner join without a filter.
+    scored = lookup_join(keyed, stats, ["src_file", GROUP], weight="n", **join_options).drop("n", GROUP)
     scored = scored.withColumn("zscore", zscore("amount", "mean", "stddev"))
     flagged = classify(scored, style="signed", z_threshold=z_threshold, amount_threshold=amount_threshold)
     anomalies = flagged.select(
