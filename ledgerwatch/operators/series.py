@@ -123,6 +123,11 @@ def moving_average(df: DataFrame, value: str, keys: Sequence[str], order: Sequen
     lags = [f"_lag{i}" for i in range(1, n)]
     for i, name in enumerate(lags, start=1):
         x = x.withColumn(name, F.lag(entry, i).over(w))
+    frame = w.rowsBetween(1 - n, 0)
+    x = x.withColumn("_local", F.avg(v).over(frame)).withColumn("_most", F.max(_M).over(frame))
+    # Most rows are deep inside their bucket with no copies in their frame:
+    # the plain window average is their answer and the array work is skipped.
+    simple = (F.col(_RN) >= n) & (F.col("_most") == 1)
 
     # Each array below gets its own column, so later expressions refer to it
     # instead of repeating it (keeps plans and generated code small).
@@ -145,15 +150,15 @@ def moving_average(df: DataFrame, value: str, keys: Sequence[str], order: Sequen
     joined = x.join(prefix, [*skeys, _B], "left")
     in_bucket = _values(F.filter(F.array(*[F.col(name) for name in lags]), lambda e: e.isNotNull()))
     pre = F.coalesce(F.col("_prefix"), F.array().cast("array<double>"))
-    joined = joined.withColumn("_seen", F.concat(pre, in_bucket))
-    joined = joined.withColumn("_before", _last(F.col("_seen"), n - 1))
+    joined = joined.withColumn("_seen", F.when(~simple, F.concat(pre, in_bucket)))
+    joined = joined.withColumn("_before", F.when(~simple, _last(F.col("_seen"), n - 1)))
     # Copy j of this row sees the last n-1-j values before it and j+1 of its own copies.
     own = F.least(F.col(_M), F.lit(n)).cast("int")
     per_copy = F.transform(
         F.sequence(F.lit(0), own - 1),
         lambda j: _mean(F.concat(_last(F.col("_before"), F.lit(n - 1) - j), F.array_repeat(v, j + 1))),
     )
-    result = joined.withColumn("_per_copy", per_copy)
+    result = joined.withColumn("_per_copy", F.when(simple, F.array(F.col("_local"))).otherwise(per_copy))
     result = expand_copies(result).withColumn(
         out, F.element_at(F.col("_per_copy"), F.least(F.col(_J), F.lit(n - 1)).cast("int") + 1)
     )
