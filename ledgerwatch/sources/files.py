@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.joins import null_safe_join
+from ledgerwatch.operators.joins import lookup_join
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -36,7 +36,10 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     splits = raw.groupBy("src_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
     before = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
-    joined = null_safe_join(raw, splits.select("src_file", "_block", "_first", "_offset"), ["src_file", "_block"])
+    # One small row per file split: broadcast once its size is known, so the
+    # lines themselves are never shuffled.
+    joined = lookup_join(raw, splits.select("src_file", "_block", "_first", "_offset", "_lines"),
+                         ["src_file", "_block"], weight="_lines").drop("_lines")
     return joined.select(
         "src_file", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"), "line"
     )
