@@ -1,4 +1,4 @@
-"""Scoring and rules: the fixture accounts, both deviations, both strategies,
+"""Scoring and rules: hand-built accounts, both deviations, both strategies,
 the salted lookup join, and an independent model in plain Python."""
 
 import random
@@ -16,7 +16,7 @@ TXN_SCHEMA = ("src_file string, src_line long, txn_time string, txn_id string, a
               "amount string, merchant string, txn_type string, location string")
 
 
-def fixture_rows():
+def scoring_cases():
     """Accounts built so each rule fires (or not) in a known way."""
     groups = {
         "HIGH": [100] * 11 + [1000],
@@ -48,7 +48,7 @@ def fixture_rows():
 
 @pytest.fixture(scope="module")
 def txn(spark):
-    return spark.createDataFrame(fixture_rows(), TXN_SCHEMA)
+    return spark.createDataFrame(scoring_cases(), TXN_SCHEMA)
 
 
 def _summary(anomalies):
@@ -58,7 +58,7 @@ def _summary(anomalies):
 
 @pytest.mark.parametrize("ddof,expected", [(1, (8, 5, 4)), (0, (9, 6, 4))])
 @pytest.mark.parametrize("strategy", ["join", "window"])
-def test_fixture_totals(txn, ddof, expected, strategy):
+def test_case_totals(txn, ddof, expected, strategy):
     assert _summary(lenient_detection(txn, ddof=ddof, strategy=strategy)) == expected
 
 
