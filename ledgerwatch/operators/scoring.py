@@ -9,8 +9,8 @@ numbers:
   costs one small row per task - and attach the statistics to the rows with
   :func:`~ledgerwatch.operators.joins.lookup_join` (broadcast when the
   statistics are small, salted shuffle otherwise).
-* ``"window"``: a window partitioned by the group, the straightforward Spark
-  detector. Simple, but all rows of a group are sorted in one task.
+* ``"window"``: a window partitioned by the group - the straightforward plan,
+  but all rows of a group are sorted in one task.
 """
 
 from __future__ import annotations

@@ -64,3 +64,10 @@ def test_index_labels_and_flag_match(spark, bars):
     assert [r["flag_id"] for r in B.unmatched_flags(flags, bars).collect()] == [3]
     chart = {r["bar_index"]: r["flag_labels"] for r in chart_data(bars, flags).collect()}
     assert chart[2] == ["Price Spike", ""] and chart[3] is None and chart[6] == ["Volume Surge,Wide Range"]
+
+
+def test_scaling_through_salted_join(bars):
+    cols = ["bar_time", "received_at", "y_open", "y_close", "volume_share"]
+    plain = sorted(tuple(r) for r in B.with_scaled_prices(bars).select(*cols).collect())
+    salted = sorted(tuple(r) for r in B.with_scaled_prices(bars, broadcast_bytes=-1, rows_per_task=1).select(*cols).collect())
+    assert plain == salted

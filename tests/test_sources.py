@@ -103,3 +103,14 @@ def test_csv_files_end_to_end(spark, scratch):
     write_csv(scanned, out)
     back = read_csv(spark, out, scanned.schema)
     assert sorted(back.collect()) == sorted(scanned.collect())
+
+
+def test_read_lines_without_broadcast(spark, scratch):
+    with open(os.path.join(scratch, "a.txt"), "w") as f:
+        f.write("\n".join(f"l{i}" for i in range(300)) + "\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sorted((r["line_no"], r["line"]) for r in read_lines(spark, scratch).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == [(i + 1, f"l{i}") for i in range(300)]
