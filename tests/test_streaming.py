@@ -106,3 +106,27 @@ def test_bars_moving_average_with_late_bars(spark, scratch):
     expected = _rows(with_moving_average(bars), cols)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_late_bar_recomputes_only_nearby_days(spark, scratch):
+    import datetime as dt
+
+    schema = ("feed string, symbol string, timeframe string, bar_time timestamp_ntz, open double, high double, "
+              "low double, close double, volume int, received_at timestamp_ntz")
+    start = dt.datetime(2024, 1, 1)
+    bars = [("lp", "EURNOK", "H1", start + dt.timedelta(hours=6 * i), 1.0, 1.0, 1.0, float(i), 1,
+             start + dt.timedelta(hours=6 * i + 1)) for i in range(40)]  # ten days, four bars a day
+    source, state = os.path.join(scratch, "bars"), os.path.join(scratch, "state")
+    spark.createDataFrame(bars, schema).coalesce(1).write.mode("append").parquet(source)
+    run_to_end(start_bars_moving_average(spark, source, state))
+    # A late revision of a bar on day 4 arrives in a second batch.
+    late = [("lp", "EURNOK", "H1", start + dt.timedelta(days=3, hours=12), 1.0, 1.0, 1.0, 99.0, 1,
+             start + dt.timedelta(days=20))]
+    spark.createDataFrame(late, schema).coalesce(1).write.mode("append").parquet(source)
+    run_to_end(start_bars_moving_average(spark, source, state))
+    index = spark.read.parquet(S.version_path(os.path.join(state, "index"), 1))
+    redone = sorted(r["day"].day for r in index.filter("batch = 1").collect())
+    assert redone == [4, 5, 6]
+    got = _rows(current_moving_average(spark, source, state), ["bar_time", "received_at", "moving_avg"])
+    everything = spark.read.parquet(source)
+    assert got == _rows(with_moving_average(everything), ["bar_time", "received_at", "moving_avg"])
