@@ -344,13 +344,18 @@ def strict_detection(txn: DataFrame, z_threshold: float = 3.0, amount_threshold:
     )
     bad = F.col("txn_time").isNull() | F.col("amount").isNull()
     files, stats = file_checked_stats(typed, bad, line="src_line")
-    keyed = typed.withColumn(GROUP, account_group("account_id"))
-    # Only accepted files have statistics, and all their rows are valid, so
-    # rows of rejected files drop out of the inner join without a filter.
+    # Scoring needs only the amounts: every row of an accepted file is valid,
+    # so the time is parsed again only for the flagged rows it is shown on.
+    keyed = txn.select(
+        *ROW_ID, F.col("txn_time").alias("_time_text"), "txn_id", "account_id",
+        strict_amount("amount").alias("amount"), "merchant", "txn_type", "location",
+    ).withColumn(GROUP, account_group("account_id"))
+    # Only accepted files have statistics, so rows of rejected files drop out
+    # of the inner join without a filter.
     scored = lookup_join(keyed, stats, ["src_file", GROUP], weight="n", **join_options).drop("n", GROUP)
     scored = scored.withColumn("zscore", zscore("amount", "mean", "stddev"))
     flagged = classify(scored, style="signed", z_threshold=z_threshold, amount_threshold=amount_threshold)
-    anomalies = flagged.select(
+    anomalies = flagged.withColumn("txn_time", parse_day_first("_time_text")).select(
         *ROW_ID, F.struct(*[F.col(c) for c in TXN_COLUMNS]).alias("data"), "anomaly_types", "reason"
     )
     return anomalies, files
