@@ -118,8 +118,11 @@ def match_flags(flags: DataFrame, indexed_bars: DataFrame, keys: Sequence[str] =
     flag's types joined by ',', '' for NULL or empty).
     """
     fk = flag_keys(flags, keys)
-    positions = first_bar_positions(indexed_bars, keys, index)
-    matched = null_safe_join(fk, positions, [*keys, "bar_time", *BAR_VALUES], "inner")
+    match_keys = [*keys, "bar_time", *BAR_VALUES]
+    # Flags are few; keep only bars some flag could match before grouping them.
+    candidates = null_safe_join(indexed_bars, fk.select(*match_keys).distinct(), match_keys, "left_semi")
+    positions = first_bar_positions(candidates, keys, index)
+    matched = null_safe_join(fk, positions, match_keys, "inner")
     return matched.select(
         "flag_id", *keys, index, F.coalesce(F.array_join("anomaly_types", ","), F.lit("")).alias("labels")
     )
@@ -128,8 +131,10 @@ def match_flags(flags: DataFrame, indexed_bars: DataFrame, keys: Sequence[str] =
 def unmatched_flags(flags: DataFrame, bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Flags equal to no bar of their series, with the flag's bar time and types."""
     fk = flag_keys(flags, keys)
-    distinct_bars = bars.select(*keys, "bar_time", *BAR_VALUES).distinct()
-    missing = null_safe_join(fk, distinct_bars, [*keys, "bar_time", *BAR_VALUES], "left_anti")
+    match_keys = [*keys, "bar_time", *BAR_VALUES]
+    # Only bars equal to some flag matter; find those first, then the flags left over.
+    found = null_safe_join(bars.select(*match_keys), fk.select(*match_keys).distinct(), match_keys, "left_semi")
+    missing = null_safe_join(fk, found.distinct(), match_keys, "left_anti")
     return missing.select("flag_id", *keys, "bar_time", "anomaly_types")
 
 
