@@ -76,9 +76,20 @@ def unmatched_bar_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def smoothed_bars_preview(spark: SparkSession, tables_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first smoothed bars in time order (then series, then series order)."""
-    smoothed = B.with_moving_average(_bars(spark, tables_dir))
+    """The first smoothed bars in time order (then series, then series order).
+
+    Every bar that enters the frame of a shown bar is earlier in its series, so
+    its bar time is no later than the last shown bar's. A top-k finds that
+    time; only bars up to it (a filter pushed to the scan) are smoothed.
+    """
+    bars = _bars(spark, tables_dir)
     order = ["bar_time", *SERIES, *B.SERIES_ORDER[1:]]
+    cut = preview(bars, order, rows).agg(
+        F.date_format(F.max("bar_time"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("cut")
+    ).first()["cut"]
+    if cut is not None:
+        bars = bars.filter(F.col("bar_time") <= F.to_timestamp_ntz(F.lit(cut)))
+    smoothed = B.with_moving_average(bars)
     return preview(smoothed, order, rows).select(*SMOOTHED_COLUMNS)
 
 
