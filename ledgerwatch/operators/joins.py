@@ -123,3 +123,21 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1))
     ).drop(_SALTS)
     return null_safe_join(tagged, repeated, keys, how, extra=[_SALT]).drop(_SALT)
+
+
+def keep_keys(facts: DataFrame, keys_table: DataFrame, keys: Sequence[str], how: str = "left_semi",
+              broadcast_bytes: int | None = None) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the fact rows whose keys
+    appear in ``keys_table`` (NULL matching NULL).
+
+    The key table is written to the checkpoint folder and measured; it is
+    broadcast when it fits the broadcast bound, so the facts are not shuffled.
+    Otherwise a shuffle join runs, where adaptive execution splits skewed keys
+    of the fact side.
+    """
+    keys = list(keys)
+    table = materialize(keys_table.select(*keys).distinct())
+    bound = broadcast_bound(facts.sparkSession) if broadcast_bytes is None else broadcast_bytes
+    if bound >= 0 and table.count() * estimated_row_bytes(table.schema) <= bound:
+        table = F.broadcast(table)
+    return null_safe_join(facts, table, keys, how)

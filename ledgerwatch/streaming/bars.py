@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.operators.bars import SERIES, with_moving_average
-from ledgerwatch.operators.joins import null_safe_join
+from ledgerwatch.operators.joins import keep_keys, null_safe_join
 from ledgerwatch.session import materialize, scratch_path
 from ledgerwatch.sources.tables import table_path
 from ledgerwatch.streaming import state as S
@@ -102,13 +102,13 @@ def start_bars_moving_average(spark: SparkSession, source: str, state_dir: str,
         plan = materialize(buckets_to_recompute(known, touched, n))
 
         rows = session.read.schema(_with_day_batch(bar_schema)).parquet(d["rows"]).filter(F.col("batch") <= batch_id)
-        context_rows = null_safe_join(rows, plan.filter("context").select(*SERIES, *BUCKET), [*SERIES, *BUCKET], "left_semi")
+        context_rows = keep_keys(rows, plan.filter("context"), [*SERIES, *BUCKET])
         smoothed = with_moving_average(context_rows.drop("batch", "month"), n=n)
         redo = plan.filter("recompute").select(*SERIES, *BUCKET)
-        fresh = null_safe_join(smoothed, redo, [*SERIES, *BUCKET], "left_semi")
+        fresh = keep_keys(smoothed, redo, [*SERIES, *BUCKET])
         _write_partitions(_by_day(fresh.select(*SMOOTHED_COLUMNS), batch_id), d["results"])
 
-        kept = null_safe_join(index, redo, [*SERIES, *BUCKET], "left_anti")
+        kept = keep_keys(index, redo, [*SERIES, *BUCKET], "left_anti")
         updated = kept.unionByName(redo.withColumn("batch", F.lit(batch_id).cast("long")))
         updated.write.mode("overwrite").parquet(S.version_path(d["index"], batch_id))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.operators import report
-from ledgerwatch.operators.joins import lookup_join, null_safe_join
+from ledgerwatch.operators.joins import keep_keys, lookup_join, null_safe_join
 from ledgerwatch.operators.rules import classify
 from ledgerwatch.operators.scoring import GROUP, account_group, drop_invalid_amounts, zscore
 from ledgerwatch.session import materialize, scratch_path
@@ -85,16 +85,15 @@ def start_lenient_detection(spark: SparkSession, source: str, state_dir: str,
         touched = materialize(mine.select(GROUP, "part").distinct())
         parts = [r[0] for r in touched.select("part").distinct().collect()]
         keys = touched.select(GROUP)
-        their_rows = null_safe_join(all_rows.filter(F.col("part").isin(parts) & (F.col("batch") <= batch_id)),
-                                    keys, [GROUP], "left_semi")
-        their_moments = null_safe_join(merged, keys, [GROUP], "left_semi")
+        their_rows = keep_keys(all_rows.filter(F.col("part").isin(parts) & (F.col("batch") <= batch_id)), keys, [GROUP])
+        their_moments = keep_keys(merged, keys, [GROUP])
         fresh = _score(their_rows, their_moments, ddof)
         fresh.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(d["results"])
 
         redone = keys.withColumn("batch", F.lit(batch_id).cast("long"))
         if before is not None:
-            kept = null_safe_join(session.read.parquet(S.version_path(d["index"], before)), keys, [GROUP], "left_anti")
+            kept = keep_keys(session.read.parquet(S.version_path(d["index"], before)), keys, [GROUP], "left_anti")
             redone = kept.unionByName(redone)
         redone.write.mode("overwrite").parquet(S.version_path(d["index"], batch_id))
 

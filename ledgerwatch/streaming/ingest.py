@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch.operators import report
-from ledgerwatch.operators.joins import lookup_join
+from ledgerwatch.operators.joins import keep_keys, lookup_join
 from ledgerwatch.operators.rules import classify
 from ledgerwatch.operators.scoring import GROUP, account_group, zscore
 from ledgerwatch.session import materialize, scratch_path
@@ -151,16 +151,18 @@ def start_strict_file_detection(spark: SparkSession, source: str, state_dir: str
         # Re-score the files this batch touched, reading only their parts of the store.
         touched = materialize(batch.select("src_file").distinct())
         parts = [r[0] for r in touched.select(_file_part()).distinct().collect()]
-        their_rows = all_rows.filter(F.col("part").isin(parts) & (F.col("batch") <= batch_id)).join(
-            touched, "src_file", "left_semi")
-        accepted = merged_files.filter(F.col("first_bad_line").isNull()).join(touched, "src_file", "left_semi")
+        their_rows = keep_keys(all_rows.filter(F.col("part").isin(parts) & (F.col("batch") <= batch_id)),
+                               touched, ["src_file"])
+        accepted = keep_keys(merged_files.filter(F.col("first_bad_line").isNull()), touched, ["src_file"])
         fresh = _score_files(their_rows, merged_moments, accepted.select("src_file"))
         fresh.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(d["results"])
 
         index_before = None if before is None else session.read.parquet(S.version_path(d["index"], before))
         redone = touched.withColumn("batch", F.lit(batch_id).cast("long"))
-        index = redone if index_before is None else index_before.join(touched, "src_file", "left_anti").unionByName(redone)
+        if index_before is not None:
+            redone = keep_keys(index_before, touched, ["src_file"], "left_anti").unionByName(redone)
+        index = redone
         index.write.mode("overwrite").parquet(S.version_path(d["index"], batch_id))
 
         now = merged_files.filter(F.col("first_bad_line").isNotNull())
