@@ -33,10 +33,6 @@ def account_group(c: ColumnOrName) -> Column:
     return F.nullif(as_col(c), F.lit(""))
 
 
-def with_clean_amount(df: DataFrame, raw: str = "amount", out: str = "amount_value") -> DataFrame:
-    """Add the lenient numeric amount of text column ``raw`` as ``out``."""
-    return df.withColumn(out, clean_amount(raw))
-
 
 def drop_invalid_amounts(df: DataFrame, amount: str = "amount") -> DataFrame:
     """Keep rows whose amount is a finite number (text amounts are cleaned first)."""

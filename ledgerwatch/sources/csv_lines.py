@@ -114,8 +114,3 @@ def strict_rows(lines: DataFrame, line_no: str = "line_no", validation: DataFram
     accepted = validation.filter(F.col("accepted")).select("src_file", "data_lines")
     typed = _typed(lines, line_no).drop("_valid", "_is_data")
     return lookup_join(typed, accepted, ["src_file"], how="inner", weight="data_lines", **join_options).drop("data_lines")
-
-
-def rejected_files(validation: DataFrame) -> DataFrame:
-    """Files the strict loader rejects, with their first failing line."""
-    return validation.filter(~F.col("accepted")).select("src_file", "data_lines", "first_bad_line")

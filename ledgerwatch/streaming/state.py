@@ -4,14 +4,16 @@ A streaming job keeps its own folder:
 
 * ``progress/`` - Structured Streaming's checkpoint (offsets and commits), so a
   restarted job resumes exactly after the last committed micro-batch;
-* ``rows/batch=<id>/`` - the rows of each micro-batch;
+* ``rows/`` and ``results/`` - the stored rows and answers of each micro-batch,
+  partitioned by a key part (or month) and the batch id;
 * ``<state>/v=<id>/`` - a full version of a small state table (per-account
-  moments, per-file validity) after micro-batch ``<id>``.
+  moments, per-file validity, the index of current answers) after micro-batch
+  ``<id>``.
 
-Each micro-batch overwrites only its own ``batch=<id>`` and ``v=<id>``
-folders, and builds ``v=<id>`` from the previous version, so replaying a
-batch after a failure rewrites the same files: no input is lost or counted
-twice. Readers use the newest version and the rows of batches up to it.
+Each micro-batch overwrites only its own partitions and ``v=<id>`` folders,
+and builds ``v=<id>`` from the previous version, so replaying a batch after a
+failure rewrites the same files: no input is lost or counted twice. Readers
+use the newest complete version.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,18 +53,6 @@ def version_path(folder: str, version: int) -> str:
     return os.path.join(folder, f"v={version}")
 
 
-def batch_path(folder: str, batch_id: int) -> str:
-    return os.path.join(folder, f"batch={batch_id}")
-
-
-def rows_up_to(spark: SparkSession, folder: str, version: int, schema) -> DataFrame:
-    """Rows of every micro-batch up to ``version`` (partition-pruned)."""
-    fs, jpath = _fs(spark, folder)
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    rows = spark.read.schema(with_batch).option("basePath", folder).parquet(folder)
-    return rows.filter(F.col("batch") <= version).drop("batch")
 
 
 # ---------------------------------------------------------------- moments

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerwatch.operators import bars as B
 from ledgerwatch.plans.prices import chart_data
