@@ -18,7 +18,7 @@ from ledgerwatch.operators.scoring import GROUP, account_group, file_checked_sta
 from ledgerwatch.plans import _sql as q
 from ledgerwatch.plans.transactions import lenient_detection, report_rejected
 from ledgerwatch.session import materialize
-from ledgerwatch.sources.csv_lines import _typed, file_validation, scan_csv_lines, strict_rows
+from ledgerwatch.sources.csv_lines import file_validation, scan_csv_lines, strict_rows, typed_lines
 from ledgerwatch.sources.tables import TXN_COLUMNS, read_table
 
 LINE_ID = ["src_file", "line_no"]
@@ -66,7 +66,7 @@ def strict_csv_detection(lines: DataFrame, z_threshold: float = 3.0, amount_thre
     grouped pass; each accepted file is scored on its own, with the signed z
     in the reason. Returns ``(anomalies, files)``.
     """
-    typed = _typed(lines, "line_no")
+    typed = typed_lines(lines, "line_no")
     files, stats = file_checked_stats(typed, ~F.col("_valid"), line="line_no")
     # Only accepted files have statistics and all their lines are valid, so
     # lines of rejected files drop out of the inner join without a filter.

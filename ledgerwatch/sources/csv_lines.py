@@ -58,9 +58,10 @@ def scan_csv_lines(lines: DataFrame, line_no: str = "line_no") -> DataFrame:
     return rows.select("src_file", line_no, *[field_at(_FIELDS, i).alias(c) for i, c in enumerate(TXN_COLUMNS)])
 
 
-def _typed(lines: DataFrame, line_no: str, every_line: bool = False) -> DataFrame:
-    """Typed fields and a validity flag per data line (or per line, flagged
-    ``_is_data``, when ``every_line``)."""
+def typed_lines(lines: DataFrame, line_no: str, every_line: bool = False) -> DataFrame:
+    """Strictly typed fields per data line, with ``_valid`` (the line passes
+    the strict rules) and ``_is_data``; with ``every_line`` header and blank
+    lines are kept too (``_is_data`` false), for per-file counts."""
     text = drop_trailing_cr("line")
     rows = lines.select("src_file", line_no, text.alias(_TEXT)).withColumn(
         "_is_data", is_data_line(F.col(line_no), F.col(_TEXT))
@@ -91,7 +92,7 @@ def file_validation(lines: DataFrame, line_no: str = "line_no") -> DataFrame:
     (surrounding spaces allowed in both). A file with only a header is
     accepted with 0 data lines. One pass with partial aggregation per file.
     """
-    typed = _typed(lines, line_no, every_line=True)
+    typed = typed_lines(lines, line_no, every_line=True)
     is_data = F.col("_is_data")
     per_file = typed.groupBy("src_file").agg(
         F.count_if(is_data).alias("data_lines"),
@@ -112,5 +113,5 @@ def strict_rows(lines: DataFrame, line_no: str = "line_no", validation: DataFram
     if validation is None:
         validation = file_validation(lines, line_no)
     accepted = validation.filter(F.col("accepted")).select("src_file", "data_lines")
-    typed = _typed(lines, line_no).drop("_valid", "_is_data")
+    typed = typed_lines(lines, line_no).drop("_valid", "_is_data")
     return lookup_join(typed, accepted, ["src_file"], how="inner", weight="data_lines", **join_options).drop("data_lines")

@@ -26,7 +26,7 @@ from ledgerwatch.operators.joins import keep_keys, lookup_join
 from ledgerwatch.operators.rules import classify
 from ledgerwatch.operators.scoring import GROUP, account_group, zscore
 from ledgerwatch.session import materialize, scratch_path
-from ledgerwatch.sources.csv_lines import _typed, scan_csv_lines
+from ledgerwatch.sources.csv_lines import scan_csv_lines, typed_lines
 from ledgerwatch.sources.tables import TXN_COLUMNS, table_path
 from ledgerwatch.streaming import state as S
 from ledgerwatch.streaming.sources import parquet_stream, run_to_end
@@ -91,7 +91,7 @@ def _merge_files(previous: DataFrame | None, current: DataFrame) -> DataFrame:
 
 
 def _row_schema(spark: SparkSession, source: str) -> T.StructType:
-    base = _typed(spark.read.parquet(source).limit(0), "line_no").drop("_is_data").schema
+    base = typed_lines(spark.read.parquet(source).limit(0), "line_no").drop("_is_data").schema
     return T.StructType([*base.fields, T.StructField("part", T.IntegerType()), T.StructField("batch", T.LongType())])
 
 
@@ -120,7 +120,7 @@ def start_strict_file_detection(spark: SparkSession, source: str, state_dir: str
     rejected by this batch points at no rows).
     """
     d = _strict_dirs(state_dir)
-    typed = _typed(parquet_stream(spark, source, max_files_per_trigger), "line_no", every_line=True)
+    typed = typed_lines(parquet_stream(spark, source, max_files_per_trigger), "line_no", every_line=True)
     row_schema = _row_schema(spark, source)
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
