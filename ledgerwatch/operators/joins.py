@@ -1,4 +1,4 @@
-"""Skew-safe lookup join.
+"""Skew-safe lookup join and key filter.
 
 Many jobs attach a per-group row (account statistics, series extents, a file's
 header) to every row of a large fact table. A plain shuffle join sends all
@@ -17,6 +17,10 @@ the data. ``lookup_join`` avoids that:
    about ``rows_per_task`` fact rows of any key.
 
 Keys match null-safely: a NULL key joins the lookup row whose key is NULL.
+
+``keep_keys`` is the matching filter: it keeps (or drops) the fact rows whose
+keys appear in a key table, broadcasting the key table once its measured size
+fits the bound.
 """
 
 from __future__ import annotations
