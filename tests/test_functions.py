@@ -87,3 +87,14 @@ def test_csv_fields_with_empty_leading_fields(spark):
     got = _values(spark, [",TXN1,AC1,5.0,m,t,l", ",,AC1"], csv_fields)
     assert got[0] == [None, "TXN1", "AC1", "5.0", "m", "t", "l"]
     assert got[1] == [None, None, "AC1"]
+
+
+def test_times_do_not_depend_on_session_time_zone(spark):
+    texts = ["10-03-2024 02:30", "31-03-2024 02:30", "2024.11.03 01:30"]
+    before = _values(spark, texts[:2], parse_day_first) + _values(spark, texts[2:], parse_bar_time)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = _values(spark, texts[:2], parse_day_first) + _values(spark, texts[2:], parse_bar_time)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after == [dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 31, 2, 30), dt.datetime(2024, 11, 3, 1, 30)]
