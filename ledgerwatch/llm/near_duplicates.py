@@ -40,7 +40,7 @@ HASHES = 64
 ORDERS = 16
 KEY_HASHES = 8
 LEAST_PREFIX = 3
-NEIGHBOURS = 3
+NEIGHBOURS = 5
 FIRST_ORDERS = 2
 MAX_CACHED_WORDS = 600_000
 
