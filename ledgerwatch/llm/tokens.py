@@ -15,8 +15,9 @@ from functools import lru_cache
 
 import numpy as np
 
-MAX_CACHED_PIECES = 600_000
+MAX_CACHED_PIECES = 1_000_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
+_MARKS = ",.;:?!"
 _CUT = re.compile(r"(?<=\S) ")
 
 
@@ -46,25 +47,36 @@ class PieceEncoder:
         # Such a token splits the text around it, so it can separate pieces in one call.
         self._separator, self._separator_id = special[0] if special else (None, None)
         self._after_space: dict[str, bytes] = {}
+        self._marks = {m: self._ids(m).tobytes() for m in _MARKS}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, pieces: list[str]) -> None:
         """Add the ids of each piece, a space in front of it, to the cache."""
-        cache, plain = self._after_space, pieces
-        if self._separator is not None:
-            plain = [p for p in pieces if self._separator in p]
-            joined = [p for p in pieces if self._separator not in p]
-            if joined:
-                ids = self._ids(self._separator.join([" " + p for p in joined]))
-                ends = np.flatnonzero(ids == self._separator_id)
-                raw, start = ids.tobytes(), 0
-                for piece, end in zip(joined, [*ends.tolist(), len(ids)], strict=True):
-                    cache[piece] = raw[4 * start:4 * end]
-                    start = end + 1
+        cache, whole, marked = self._after_space, set(), []
+        for p in pieces:
+            # A mark after a letter is a token group of its own, so words with and without it share their ids.
+            if len(p) > 1 and p[-1] in _MARKS and p[-2] < "\u0250" and p[-2].isalpha():
+                marked.append(p)
+                p = p[:-1]
+                if p in cache:
+                    continue
+            whole.add(p)
+        plain = [p for p in whole if self._separator is None or self._separator in p]
+        joined = [p for p in whole if self._separator is not None and self._separator not in p]
+        if joined:
+            text = self._separator.join([" " + p for p in joined])
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == self._separator_id)
+            raw, start = ids.tobytes(), 0
+            for piece, end in zip(joined, [*ends.tolist(), len(ids)], strict=True):
+                cache[piece] = raw[4 * start:4 * end]
+                start = end + 1
         for p in plain:
             cache[p] = self._ids(" " + p).tobytes()
+        for p in marked:
+            cache[p] = cache[p[:-1]] + self._marks[p[-1]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a missing text counts as empty."""
