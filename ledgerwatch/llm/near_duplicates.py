@@ -9,8 +9,9 @@ neighbours with a common prefix of a least length; where many signatures are
 alike the neighbours are those with the longest common prefix, so the depth
 adapts to each region, and no region is ever compared pair by pair.
 
-Candidates are confirmed on the full sets. The first orders already link most
-copies, so later orders only confirm pairs that are not connected yet. Then the
+Candidates whose signatures agree well enough are confirmed on the full sets.
+Direct neighbours in the first orders already link most copies, so only pairs
+that are not connected by them follow. Then the
 forest is read again, with each component standing together and every document
 also compared with the best-linked one of its region (copies of one original
 may be closer to it than to each other), until no new link is found.
@@ -42,6 +43,8 @@ KEY_HASHES = 8
 LEAST_PREFIX = 3
 NEIGHBOURS = 5
 FIRST_ORDERS = 2
+#: Signatures of linked documents agree in fewer places than expected by so many standard deviations once in a billion pairs.
+DEVIATIONS = 6
 MAX_CACHED_WORDS = 600_000
 
 
@@ -130,7 +133,7 @@ def _hub_pairs(nodes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
 
 def _neighbours(nodes: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs ``a`` > ``b`` of the forest over ``doc_id``, ``n_shingles``, ``signature`` and
-    ``component``, with the first order that shows them. Rows of one component make no pair, and only the
+    ``component``, and whether they stand side by side in one of the first orders (``close``). Rows of one component make no pair, and only the
     first and last of a run of them count as neighbours."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,25 +143,40 @@ def _neighbours(nodes: DataFrame, percent: int) -> DataFrame:
             for row in zip(*[batch.column(c).to_pylist() for c in ("order", "key", "doc_id", "n_shingles", "component")]):
                 order, key, doc, size, component = row
                 before = [b for b in before if b[0] == order and b[1][:4 * LEAST_PREFIX] == key[:4 * LEAST_PREFIX]]
-                for _, _, other, other_size, other_component in before:
+                for back, (_, _, other, other_size, other_component) in enumerate(reversed(before)):
                     # A pair whose sizes are further apart can't be similar enough.
                     if other_component != component and 100 * min(size, other_size) >= percent * max(size, other_size):
-                        found.append((max(doc, other), min(doc, other), order))
+                        found.append((max(doc, other), min(doc, other), back == 0 and order < FIRST_ORDERS))
                 if len(before) > 1 and before[-1][4] == before[-2][4] == component:
                     before.pop()  # within a run of one component, its first and its last row stay
                 before.append(row)
                 before = before[-NEIGHBOURS:]
             columns = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32()])], ["a", "b", "order"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.bool_()])], ["a", "b", "close"])
 
     return (
         _ordered(nodes).repartitionByRange("order", "key", "doc_id").sortWithinPartitions("order", "key", "doc_id")
-        .mapInArrow(pairs, "a long, b long, order int").groupBy("a", "b").agg(F.min("order").alias("order"))
+        .mapInArrow(pairs, "a long, b long, close boolean").groupBy("a", "b").agg(F.max("close").alias("close"))
     )
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _promising(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose signatures agree in as many places as those of linked documents do."""
+    share = percent / 100
+    least = HASHES * share - DEVIATIONS * (HASHES * share * (1 - share)) ** 0.5
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("signed_a", "signed_b"))
+            yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least))
+
+    signed = lambda side: nodes.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signed_{side}"))
+    return pairs.join(signed("a"), "a").join(signed("b"), "b").select("a", "b", "signed_a", "signed_b").mapInArrow(agree, "a long, b long")
+
+
+def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
+    pairs = materialize(_promising(nodes, pairs, percent))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -207,17 +225,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         pairs = _neighbours(placed, percent)
         if tried is None:
             pairs = materialize(pairs)
-            found = materialize(confirmed(docs, pairs.filter(F.col("order") < FIRST_ORDERS), percent))
+            found = materialize(confirmed(docs, nodes, pairs.filter("close"), percent))
             first = connected_components(found)
             named = lambda side: first.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
             apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
-            later = pairs.filter(F.col("order") >= FIRST_ORDERS).join(named("a"), "a", "left").join(named("b"), "b", "left").filter(apart)
-            found = found.unionByName(confirmed(docs, later.select("a", "b"), percent))
+            later = pairs.filter("not close").join(named("a"), "a", "left").join(named("b"), "b", "left").filter(apart)
+            found = found.unionByName(confirmed(docs, nodes, later.select("a", "b"), percent))
             tried = pairs.select("a", "b")
         else:
             pairs = pairs.select("a", "b").unionByName(_hub_pairs(placed, links, percent)).distinct()
             pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
-            found = confirmed(docs, pairs, percent)
+            found = confirmed(docs, nodes, pairs, percent)
             tried = tried.unionByName(pairs)
         found = materialize(found)
         if found.isEmpty():

@@ -6,9 +6,9 @@ corpus, so the strings are narrowed down first, without losing any:
 
 1. Of the 8-byte grams in a string, the one with the smallest hash is its
    anchor. Equal strings have their anchor at the same place, and the strings
-   of one anchor start next to each other. They form two units, by
-   which side of them the anchor lies on. All strings of a unit share a core of
-   over 50 bytes. Only units whose core occurs twice go on.
+   of one anchor start next to each other. They form up to four units, by the
+   quarter of them in which the anchor lies. All strings of a unit share a core of
+   over 70 bytes. Only units whose core occurs twice go on.
 2. Units with equal bytes are repeated as a whole: all but the first are removed.
 3. First units that share their core with a different first unit are compared
    string by string.
@@ -32,6 +32,7 @@ from ledgerwatch.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 8
+PARTS = 4
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -81,13 +82,13 @@ def units(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         least = np.minimum(least[:width - span], least[span - width:])
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.arange(len(anchor))
-    half = span // 2
-    left = anchor - starts > half  # the string begins far left of its anchor
-    cuts = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(left.astype(np.int8)) != 0)) + 1
+    part = -(-span // PARTS)
+    quarter = (anchor - starts) // part
+    cuts = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(quarter) != 0)) + 1
     first, last = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(anchor)]]) - 1
-    at, side = anchor[first], left[first]
-    core = hashes.of(np.where(side, at - half - 1, at), np.where(side, at + GRAM, at + length - half))
-    return first, last, (core ^ side.astype(np.uint64)).view(np.int64)
+    at, quarter = anchor[first], quarter[first]
+    core = hashes.of(at - quarter * part, at - np.minimum(quarter * part + part, span) + 1 + length)
+    return first, last, (core ^ quarter.astype(np.uint64)).view(np.int64)
 
 
 def _arrow_rows(columns, types: list[pa.DataType], names: list[str]) -> pa.RecordBatch:
