@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ledgerwatch.session import materialize
 
 
+#: Links that one task handles; small tables need no more tasks than that.
+ROWS_PER_TASK = 200_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for all nodes of ``links`` (``a``, ``b``).
 
@@ -17,14 +21,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     a grouped minimum, which is combined before the shuffle, and an equi-join.
     """
     links = materialize(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = None
+    seen, tasks = None, max(8, -(-links.count() // ROWS_PER_TASK))
+    links = links.coalesce(tasks)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = materialize(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+        larger = materialize(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct().coalesce(tasks))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = materialize(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct())
+        links = materialize(smaller.unionByName(least.withColumnRenamed("least", "b")).distinct().coalesce(tasks))
         state = links.agg(F.count("a"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if state == seen:
             break

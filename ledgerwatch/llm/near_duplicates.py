@@ -249,7 +249,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             "set_hash", "copies", F.coalesce("component", "class_id").alias("component_id"))
     else:
         classes = classes.select("set_hash", "copies", F.col("class_id").alias("component_id"))
-    grouped = lookup_join(signed.select("doc_id", "n_shingles", "set_hash"), classes, ["set_hash"], "left", weight="copies")
+    grouped = lookup_join(signed.select("doc_id", "n_shingles", "set_hash"), classes, ["set_hash"], "left")
     component = F.coalesce("component_id", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
 

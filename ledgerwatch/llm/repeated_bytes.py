@@ -125,7 +125,7 @@ def _earlier_copies(docs: DataFrame, length: int) -> DataFrame:
 
     path = scratch_path(docs.sparkSession, "repeated-bytes")
     docs.join(wanted, "doc_id").mapInArrow(
-        contents, "doc_id long, first int, last int, core long, hash long, content binary").write.parquet(path)
+        contents, "doc_id long, first int, last int, core long, hash long, content binary").write.option("compression", "zstd").parquet(path)
     unit = docs.sparkSession.read.parquet(path)
     place = F.struct("doc_id", "first")
     originals = unit.groupBy("hash", "core").agg(F.min(place).alias("original"))
@@ -145,7 +145,7 @@ def _earlier_copies(docs: DataFrame, length: int) -> DataFrame:
     string = unit.select("doc_id", "first", "content").join(open_units.select("doc_id", "first"), ["doc_id", "first"]).select(
         "doc_id", "first", "content").mapInArrow(strings, "doc_id long, first int, string long")
     path = scratch_path(docs.sparkSession, "repeated-strings")
-    string.write.parquet(path)
+    string.write.option("compression", "zstd").parquet(path)
     string = docs.sparkSession.read.parquet(path)
     earliest = string.groupBy("string").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("original")).filter("n > 1").select("string", "original")
     single = string.join(earliest, "string").filter(place > F.col("original")).select("doc_id", "first", F.col("first").alias("last"))
