@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions._util import ColumnOrName, as_col
 from ledgerwatch.functions.text import strip_ws
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 _INF = float("inf")
 

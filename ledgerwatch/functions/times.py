@@ -35,7 +35,7 @@ def parse_day_first(c: ColumnOrName, strip: bool = True) -> Column:
     fields are then read by position.
     """
     ws = _WS if strip else ""
-    core = F.regexp_extract(as_col(c), rf"^{ws}({DAY_FIRST_PATTERN}){ws}$", 1)
+    core = F.regexp_extract(as_col(c), rf"^{ws}({DAY_FIRST_PATTERN}){ws}\z", 1)
     return F.try_make_timestamp_ntz(
         _int_at(core, 7, 4), _int_at(core, 4, 2), _int_at(core, 1, 2), _int_at(core, 12, 2), _int_at(core, 15, 2), F.lit(0)
     )
@@ -47,7 +47,7 @@ def parse_bar_time(c: ColumnOrName) -> Column:
     Both layouts keep year, month, day, hour and minute at the same places;
     only the second has seconds.
     """
-    core = F.regexp_extract(as_col(c), rf"^({BAR_DOTTED_PATTERN}|{BAR_ISO_PATTERN})$", 1)
+    core = F.regexp_extract(as_col(c), rf"^({BAR_DOTTED_PATTERN}|{BAR_ISO_PATTERN})\z", 1)
     secs = F.when(F.length(core) == 19, _int_at(core, 18, 2)).otherwise(F.lit(0))
     return F.try_make_timestamp_ntz(
         _int_at(core, 1, 4), _int_at(core, 6, 2), _int_at(core, 9, 2), _int_at(core, 12, 2), _int_at(core, 15, 2), secs

@@ -67,7 +67,7 @@ def with_scaled_prices(bars: DataFrame, extents: DataFrame | None = None,
         extents = series_extents(bars, keys)
     ext = extents.select(*keys, "bars", F.col("max_price").alias("_max_price"),
                          F.col("price_range").alias("_price_range"), F.col("max_volume").alias("_max_volume"))
-    joined = lookup_join(bars, ext, keys, how="left", weight="bars", **join_options).drop("bars")
+    joined = lookup_join(bars, ext, keys, how="left", **join_options).drop("bars")
     for name in ("open", "high", "low", "close"):
         joined = joined.withColumn(f"y_{name}", F.try_divide(F.col("_max_price") - F.col(name), F.col("_price_range")))
     joined = joined.withColumn("volume_share", F.try_divide(F.col("volume").cast("double"), F.col("_max_volume").cast("double")))

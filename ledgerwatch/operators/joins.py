@@ -42,21 +42,18 @@ _SALT = "__lookup_salt"
 _WEIGHT = "__lookup_weight"
 
 
-def _type_bytes(dt: T.DataType) -> int:
-    if isinstance(dt, (T.StringType, T.BinaryType)):
-        return 32
-    if isinstance(dt, T.StructType):
-        return sum(8 + _type_bytes(f.dataType) for f in dt.fields)
-    if isinstance(dt, T.ArrayType):
-        return 64 + 4 * _type_bytes(dt.elementType)
-    if isinstance(dt, T.MapType):
-        return 64 + 4 * (_type_bytes(dt.keyType) + _type_bytes(dt.valueType))
-    return 8
+def table_bytes(table: DataFrame) -> int:
+    """Size of ``table`` in Spark's binary row format: its rows' fixed parts and the measured length of texts.
 
-
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A rough per-row size of ``schema`` in Spark's binary row format."""
-    return 8 + sum(8 + _type_bytes(f.dataType) for f in schema.fields)
+    A nested column is measured by its length as JSON.
+    """
+    fixed = 8 + 16 * len(table.columns)
+    lengths = [F.octet_length(f.name) if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.octet_length(F.to_json(F.struct(f.name)))
+               for f in table.schema.fields if not isinstance(f.dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType))]
+    size = F.lit(fixed)
+    for length in lengths:
+        size = size + F.coalesce(length, F.lit(0))
+    return table.agg(F.sum(size)).first()[0] or 0
 
 
 def broadcast_bound(spark) -> int:
@@ -87,32 +84,26 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner",
-                weight: str | None = None, broadcast_bytes: int | None = None,
+                broadcast_bytes: int | None = None,
                 rows_per_task: int = DEFAULT_ROWS_PER_TASK, seed: int = 7) -> DataFrame:
     """Attach to each fact row the ``table`` row with the same ``keys``.
 
-    ``table`` must hold at most one row per key. ``weight``, if given, names a
-    column of ``table`` holding the number of fact rows of each key (such as a
-    group's row count); otherwise it is counted from ``facts`` when needed.
+    ``table`` must hold at most one row per key. Hot keys are counted in
+    ``facts``, so keys that match nothing are spread as well.
     ``broadcast_bytes`` defaults to the session's broadcast threshold.
     """
     keys = list(keys)
     spark = facts.sparkSession
     table = materialize(table)
-    rows = table.count()
     bound = broadcast_bound(spark) if broadcast_bytes is None else broadcast_bytes
-    if bound >= 0 and rows * estimated_row_bytes(table.schema) <= bound:
+    if bound >= 0 and table_bytes(table) <= bound:
         return null_safe_join(facts, F.broadcast(table), keys, how)
 
-    if weight is None:
-        counts = materialize(facts.groupBy(*keys).agg(F.count(F.lit(1)).alias(_WEIGHT)))
-        weights, weight_col = counts, _WEIGHT
-    else:
-        weights, weight_col = table.select(*keys, weight), weight
-    total = weights.agg(F.sum(weight_col)).first()[0] or 0
+    weights = materialize(facts.groupBy(*keys).agg(F.count(F.lit(1)).alias(_WEIGHT)))
+    total = weights.agg(F.sum(_WEIGHT)).first()[0] or 0
     per_task = max(rows_per_task, math.ceil(total / MAX_HOT_KEYS), 1)
-    hot = weights.filter(F.col(weight_col) > per_task).select(
-        *keys, F.ceil(F.col(weight_col) / F.lit(per_task)).cast("int").alias(_SALTS)
+    hot = weights.filter(F.col(_WEIGHT) > per_task).select(
+        *keys, F.ceil(F.col(_WEIGHT) / F.lit(per_task)).cast("int").alias(_SALTS)
     )
     # At most total / per_task <= MAX_HOT_KEYS rows, so broadcasting is safe.
     hot = F.broadcast(hot)
@@ -142,6 +133,6 @@ def keep_keys(facts: DataFrame, keys_table: DataFrame, keys: Sequence[str], how:
     keys = list(keys)
     table = materialize(keys_table.select(*keys).distinct())
     bound = broadcast_bound(facts.sparkSession) if broadcast_bytes is None else broadcast_bytes
-    if bound >= 0 and table.count() * estimated_row_bytes(table.schema) <= bound:
+    if bound >= 0 and table_bytes(table) <= bound:
         table = F.broadcast(table)
     return null_safe_join(facts, table, keys, how)

@@ -15,7 +15,7 @@ numbers:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,12 +41,19 @@ def drop_invalid_amounts(df: DataFrame, amount: str = "amount") -> DataFrame:
     return df.filter(F.col(amount).isNotNull())
 
 
-def _deviation(value: Column, ddof: int) -> Column:
-    if ddof == 1:
-        return F.stddev_samp(value)
-    if ddof == 0:
-        return F.stddev_pop(value)
-    raise ValueError("ddof must be 0 (population) or 1 (sample)")
+def deviation(value: Column, ddof: int, over: Callable[[Column], Column] = lambda aggregate: aggregate) -> Column:
+    """Sample (``ddof=1``) or population (``ddof=0``) deviation of a group.
+
+    It is exactly 0 for equal values. Merging the partial results of several
+    tasks leaves a rounding error there, which would turn the tiny distance of
+    such a value from the mean into a large z-score. ``over`` makes each
+    aggregate a window expression.
+    """
+    if ddof not in (0, 1):
+        raise ValueError("ddof must be 0 (population) or 1 (sample)")
+    spread = F.stddev_samp(value) if ddof else F.stddev_pop(value)
+    equal = (over(F.min(value)) == over(F.max(value))) & (over(F.count(value)) > ddof)
+    return F.when(equal, F.lit(0.0)).otherwise(over(spread))
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], value: str = "amount", ddof: int = 1) -> DataFrame:
@@ -57,7 +64,7 @@ def group_stats(df: DataFrame, keys: Sequence[str], value: str = "amount", ddof:
     """
     v = F.col(value)
     return df.groupBy(*keys).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), _deviation(v, ddof).alias("stddev")
+        F.count(v).alias("n"), F.avg(v).alias("mean"), deviation(v, ddof).alias("stddev")
     )
 
 
@@ -68,11 +75,11 @@ def with_group_stats(df: DataFrame, keys: Sequence[str], value: str = "amount",
     if strategy == "window":
         w = Window.partitionBy(*keys)
         v = F.col(value)
-        return df.withColumn("mean", F.avg(v).over(w)).withColumn("stddev", _deviation(v, ddof).over(w))
+        return df.withColumn("mean", F.avg(v).over(w)).withColumn("stddev", deviation(v, ddof, lambda aggregate: aggregate.over(w)))
     if strategy != "join":
         raise ValueError("strategy must be 'join' or 'window'")
     stats = group_stats(df, keys, value, ddof)
-    joined = lookup_join(df, stats, keys, how="inner", weight="n", **join_options)
+    joined = lookup_join(df, stats, keys, how="inner", **join_options)
     return joined.drop("n")
 
 
@@ -111,7 +118,7 @@ def score_transactions(df: DataFrame, account: str = "account_id", amount: str =
         return with_zscore(with_group_stats(valid, keys, amount, ddof, strategy), amount).drop(GROUP)
     rows = rows.withColumn(SCORED, F.col(amount).isNotNull())
     stats = group_stats(rows, keys, amount, ddof).filter(F.col("n") > 0).withColumn(SCORED, F.col("n") > 0)
-    scored = lookup_join(rows, stats, [*keys, SCORED], how="inner", weight="n", **join_options)
+    scored = lookup_join(rows, stats, [*keys, SCORED], how="inner", **join_options)
     return with_zscore(scored.drop("n", SCORED), amount).drop(GROUP)
 
 
@@ -131,7 +138,7 @@ def file_checked_stats(typed: DataFrame, bad: Column, line: str, file: str = "sr
         F.min(F.when(bad, F.col(line))).alias("first_bad_line"),
         F.count(good_value).alias("n"),
         F.avg(good_value).alias("mean"),
-        _deviation(good_value, ddof).alias("stddev"),
+        deviation(good_value, ddof).alias("stddev"),
     )
     per_group = materialize(per_group)
     files = per_group.groupBy(file).agg(

@@ -71,7 +71,7 @@ def strict_csv_detection(lines: DataFrame, z_threshold: float = 3.0, amount_thre
     # Only accepted files have statistics and all their lines are valid, so
     # lines of rejected files drop out of the inner join without a filter.
     keyed = typed.drop("_valid", "_is_data").withColumn(GROUP, account_group("account_id"))
-    scored = lookup_join(keyed, stats, ["src_file", GROUP], weight="n", **join_options).drop("n", GROUP)
+    scored = lookup_join(keyed, stats, ["src_file", GROUP], **join_options).drop("n", GROUP)
     flagged = classify(scored.withColumn("zscore", zscore()), style="signed",
                        z_threshold=z_threshold, amount_threshold=amount_threshold)
     anomalies = flagged.select(*LINE_ID, F.struct(*[F.col(c) for c in TXN_COLUMNS]).alias("data"), "anomaly_types", "reason")

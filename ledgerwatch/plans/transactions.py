@@ -27,6 +27,7 @@ from ledgerwatch.operators.scoring import (
     account_group,
     file_checked_stats,
     group_stats,
+    deviation,
     score_transactions,
     zscore,
 )
@@ -36,7 +37,6 @@ from ledgerwatch.sources.tables import TXN_COLUMNS, read_table
 
 ROW_ID = ["src_file", "src_line"]
 FLAT_COLUMNS = [*ROW_ID, *TXN_COLUMNS, "anomaly_types", "reason"]
-REJECTED_PREVIEW = 100
 
 
 def _txn(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,10 +176,10 @@ def detector_variant_comparison(spark: SparkSession, tables_dir: str, **join_opt
     v = F.col("amount")
     stats = rows.groupBy(GROUP).agg(
         F.count(v).alias("n"), F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("sd_sample"), F.stddev_pop(v).alias("sd_population"),
+        deviation(v, 1).alias("sd_sample"), deviation(v, 0).alias("sd_population"),
     ).filter(F.col("n") > 0).withColumn(SCORED, F.col("n") > 0)
     # Rows without a usable amount match no statistics row (see score_transactions).
-    scored = lookup_join(rows, stats, [GROUP, SCORED], weight="n", **join_options)
+    scored = lookup_join(rows, stats, [GROUP, SCORED], **join_options)
     scored = scored.withColumn("z_sample", zscore("amount", "mean", "sd_sample")).withColumn(
         "z_population", zscore("amount", "mean", "sd_population")
     )
@@ -352,7 +352,7 @@ def strict_detection(txn: DataFrame, z_threshold: float = 3.0, amount_threshold:
     ).withColumn(GROUP, account_group("account_id"))
     # Only accepted files have statistics, so rows of rejected files drop out
     # of the inner join without a filter.
-    scored = lookup_join(keyed, stats, ["src_file", GROUP], weight="n", **join_options).drop("n", GROUP)
+    scored = lookup_join(keyed, stats, ["src_file", GROUP], **join_options).drop("n", GROUP)
     scored = scored.withColumn("zscore", zscore("amount", "mean", "stddev"))
     flagged = classify(scored, style="signed", z_threshold=z_threshold, amount_threshold=amount_threshold)
     anomalies = flagged.withColumn("txn_time", parse_day_first("_time_text")).select(
@@ -362,15 +362,11 @@ def strict_detection(txn: DataFrame, z_threshold: float = 3.0, amount_threshold:
 
 
 def report_rejected(files: DataFrame, line: str = "first_bad_line", out=print) -> None:
-    """Print the rejected files (up to a preview limit) with their first bad line."""
-    rejected = files.filter(~F.col("accepted"))
-    shown = rejected.orderBy("src_file").limit(REJECTED_PREVIEW).collect()
-    total = rejected.count()
-    out(f"Rejected files: {total}")
-    for r in shown:
+    """Print the number of rejected files, then each with its first bad line."""
+    rejected = materialize(files.filter(~F.col("accepted")).select("src_file", line))
+    out(f"Rejected files: {rejected.count()}")
+    for r in rejected.orderBy("src_file").toLocalIterator():
         out(f"  {r['src_file']}: first invalid line {r[line]}")
-    if total > len(shown):
-        out(f"  ... and {total - len(shown)} more")
 
 
 def strict_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,4 +114,4 @@ def strict_rows(lines: DataFrame, line_no: str = "line_no", validation: DataFram
         validation = file_validation(lines, line_no)
     accepted = validation.filter(F.col("accepted")).select("src_file", "data_lines")
     typed = typed_lines(lines, line_no).drop("_valid", "_is_data")
-    return lookup_join(typed, accepted, ["src_file"], how="inner", weight="data_lines", **join_options).drop("data_lines")
+    return lookup_join(typed, accepted, ["src_file"], how="inner", **join_options).drop("data_lines")

@@ -39,7 +39,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     # One small row per file split: broadcast once its size is known, so the
     # lines themselves are never shuffled.
     joined = lookup_join(raw, splits.select("src_file", "_block", "_first", "_offset", "_lines"),
-                         ["src_file", "_block"], weight="_lines").drop("_lines")
+                         ["src_file", "_block"]).drop("_lines")
     return joined.select(
         "src_file", (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"), "line"
     )

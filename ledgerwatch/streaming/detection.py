@@ -52,7 +52,7 @@ def _row_schema(spark: SparkSession, source: str) -> T.StructType:
 def _score(rows: DataFrame, moments: DataFrame, ddof: int) -> DataFrame:
     """Flat lenient anomalies of ``rows`` (keyed by account) with these moments."""
     stats = moments.select(GROUP, "n", "mean", S.deviation(F.col("n"), F.col("m2"), ddof).alias("stddev"))
-    scored = lookup_join(rows.select(*FLAT_COLUMNS[:-2], GROUP), stats, [GROUP], weight="n").withColumn("zscore", zscore())
+    scored = lookup_join(rows.select(*FLAT_COLUMNS[:-2], GROUP), stats, [GROUP]).withColumn("zscore", zscore())
     return classify(scored, style="absolute").select(*FLAT_COLUMNS, GROUP)
 
 

@@ -31,8 +31,6 @@ from ledgerwatch.sources.tables import TXN_COLUMNS, table_path
 from ledgerwatch.streaming import state as S
 from ledgerwatch.streaming.sources import parquet_stream, run_to_end
 
-REJECTED_PREVIEW = 100
-
 
 def start_csv_ingest(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None):
     """Start the lenient line scan as a stream into ``state_dir/rows``."""
@@ -102,7 +100,7 @@ def _score_files(rows: DataFrame, moments: DataFrame, accepted: DataFrame) -> Da
         "src_file", GROUP, "n", "mean", S.deviation(F.col("n"), F.col("m2"), 0).alias("stddev")
     )
     keyed = rows.select("src_file", "line_no", *TXN_COLUMNS).withColumn(GROUP, account_group("account_id"))
-    scored = lookup_join(keyed, stats, ["src_file", GROUP], weight="n").withColumn("zscore", zscore())
+    scored = lookup_join(keyed, stats, ["src_file", GROUP]).withColumn("zscore", zscore())
     flagged = classify(scored, style="signed")
     return flagged.select(
         "src_file", "line_no", F.struct(*[F.col(c) for c in TXN_COLUMNS]).alias("data"), "anomaly_types", "reason"
@@ -169,7 +167,7 @@ def start_strict_file_detection(spark: SparkSession, source: str, state_dir: str
         if prev_files is not None:
             was = prev_files.filter(F.col("first_bad_line").isNotNull()).select("src_file")
             now = now.join(was, "src_file", "left_anti")
-        for r in now.orderBy("src_file").limit(REJECTED_PREVIEW).collect():
+        for r in now.select("src_file", "first_bad_line").orderBy("src_file").toLocalIterator():
             out(f"Rejected file: {r['src_file']}: first invalid line {r['first_bad_line']}")
 
     return typed.writeStream.foreachBatch(fold_batch).option("checkpointLocation", d["progress"]).start()
@@ -179,7 +177,7 @@ def current_strict_anomalies(spark: SparkSession, source: str, state_dir: str) -
     """Strict anomalies of the files accepted so far, each scored on its own."""
     d = _strict_dirs(state_dir)
     row_schema = _row_schema(spark, source)
-    empty_moments = spark.createDataFrame([], f"src_file string, {GROUP} string, n long, mean double, m2 double")
+    empty_moments = spark.createDataFrame([], f"src_file string, {GROUP} string, n long, mean double, m2 double, low double, high double")
     nested = _score_files(spark.createDataFrame([], row_schema), empty_moments,
                           spark.createDataFrame([], "src_file string")).schema
     version = S.latest_version(spark, d["index"])

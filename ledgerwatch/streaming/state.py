@@ -58,10 +58,12 @@ def version_path(folder: str, version: int) -> str:
 # ---------------------------------------------------------------- moments
 
 def batch_moments(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key: count, mean and sum of squared deviations (M2) of ``value``."""
+    """Per key: count, mean, sum of squared deviations (M2), smallest and largest ``value``."""
     v = F.col(value)
     return df.groupBy(*keys).agg(
-        F.count(v).cast("long").alias("n"), F.avg(v).alias("mean"), (F.var_pop(v) * F.count(v)).alias("m2")
+        F.count(v).cast("long").alias("n"), F.avg(v).alias("mean"),
+        F.when(F.min(v) == F.max(v), F.lit(0.0)).otherwise(F.var_pop(v) * F.count(v)).alias("m2"),
+        F.min(v).alias("low"), F.max(v).alias("high"),
     )
 
 
@@ -70,7 +72,10 @@ def _combine(a: Column, b: Column) -> Column:
     delta = b["mean"] - a["mean"]
     mean = a["mean"] + delta * b["n"] / n
     m2 = a["m2"] + b["m2"] + delta * delta * a["n"] * b["n"] / n
-    return F.struct(n.alias("n"), mean.alias("mean"), m2.alias("m2"))
+    low, high = F.least(a["low"], b["low"]), F.greatest(a["high"], b["high"])
+    # Equal values have no deviation; the formula would leave a rounding error.
+    m2 = F.when(low == high, F.lit(0.0)).otherwise(m2)
+    return F.struct(n.alias("n"), mean.alias("mean"), m2.alias("m2"), low.alias("low"), high.alias("high"))
 
 
 def merge_moments(previous: DataFrame | None, current: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,12 +86,13 @@ def merge_moments(previous: DataFrame | None, current: DataFrame, keys: Sequence
     """
     both = current if previous is None else previous.unionByName(current)
     grouped = both.groupBy(*keys).agg(
-        F.collect_list(F.struct(F.col("n"), F.col("mean"), F.col("m2"))).alias("_parts")
+        F.collect_list(F.struct("n", "mean", "m2", "low", "high")).alias("_parts")
     )
     first = F.col("_parts")[0]
     rest = F.slice(F.col("_parts"), 2, 2)
     folded = F.aggregate(rest, first, _combine)
-    return grouped.select(*keys, folded["n"].alias("n"), folded["mean"].alias("mean"), folded["m2"].alias("m2"))
+    return grouped.select(*keys, folded["n"].alias("n"), folded["mean"].alias("mean"), folded["m2"].alias("m2"),
+                          folded["low"].alias("low"), folded["high"].alias("high"))
 
 
 def deviation(n: Column, m2: Column, ddof: int) -> Column:

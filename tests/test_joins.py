@@ -15,7 +15,7 @@ def facts(spark):
 def test_lookup_join_matches_null_keys_and_splits_hot_keys(spark, facts, options):
     table = spark.createDataFrame([("hot", 50, "H"), ("a", 1, "A"), (None, 2, "N"), ("z", 0, "Z")],
                                   "k string, n long, label string")
-    inner = sorted((r["k"] or "", r["v"], r["label"]) for r in lookup_join(facts, table, ["k"], weight="n", **options).collect())
+    inner = sorted((r["k"] or "", r["v"], r["label"]) for r in lookup_join(facts, table, ["k"], **options).collect())
     assert inner == sorted([("hot", i, "H") for i in range(50)] + [("a", 1, "A"), ("", 3, "N"), ("", 4, "N")])
     left = lookup_join(facts, table, ["k"], how="left", **options).collect()
     assert len(left) == 55 and {r["label"] for r in left if r["k"] in ("b", "c")} == {None}
