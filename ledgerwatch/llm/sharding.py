@@ -23,6 +23,8 @@ from ledgerwatch.sources.tables import read_table
 SHARDS = 40
 ROUNDS = 8
 ROW_OVERHEAD = 16
+#: Linked documents that one task handles.
+LINKED_PER_TASK = 200_000
 
 
 def _by_shard(values: dict[int, int], shards: int) -> F.Column:
@@ -60,6 +62,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
     linked = materialize(rows.join(groups, key, "left_semi").select(*key, "position", (F.col("position") % shards).cast("int").alias("shard")))
 
     total, held = rows.count(), _counts(linked, "shard")
+    tasks = max(8, -(-sum(held.values()) // LINKED_PER_TASK))
+    linked = linked.coalesce(tasks)
     room = {s: total // shards + (s < total % shards) - held.get(s, 0) for s in range(shards)}
     for _ in range(rounds):
         here = linked.groupBy(*key, "shard").agg(F.count(F.lit(1)).alias("held"))
@@ -68,7 +72,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
         best = here.filter(F.get(_by_shard(room, shards), F.col("shard")) > 0).groupBy(*key).agg(F.max(rank).alias("best"))
         moves = here.join(best, key).filter(F.col("best") > rank).select(*key, "shard", F.col("best.shard").alias("to"), F.col("best.held").alias("weight"))
         asking = _place_in(linked.join(moves, [*key, "shard"]).withColumn("weight", -F.col("weight")), "to", ["weight", *key, "position"], shards, "turn")
-        admitted = materialize(asking.filter(F.col("turn") < F.get(_by_shard(room, shards), F.col("to"))).select("position", "shard", "to"))
+        admitted = materialize(asking.filter(F.col("turn") < F.get(_by_shard(room, shards), F.col("to"))).select("position", "shard", "to").coalesce(tasks))
         flows = admitted.groupBy("shard", "to").agg(F.count(F.lit(1))).collect()  # at most shards * shards rows
         if not flows:
             break
@@ -76,7 +80,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
             room[source] += moved
             room[target] -= moved
         linked = materialize(linked.join(admitted.select("position", "to"), "position", "left").select(
-            *key, "position", F.coalesce("to", "shard").alias("shard")))
+            *key, "position", F.coalesce("to", "shard").alias("shard")).coalesce(tasks))
 
     single = with_position(rows.join(linked.select("position"), "position", "left_anti"), ["position"], "turn")
     ends, end = [], 0
