@@ -1,8 +1,8 @@
 """Deletion of repeated runs of lines, by a suffix array over line ids.
 
-A corpus is a sequence of line ids per document. Prefix doubling ranks the
-places where a run of 1, 2, 4, 8 ... lines starts: the rank of a run of twice the
-length is that of the pair of ranks of its halves. Places of equal rank are an
+A corpus is a sequence of line ids per document. Prefix doubling names the
+places where a run of 1, 2, 4, 8 ... lines starts: a run of twice the length is
+known by the pair of names of its halves. Places of equal name are an
 interval of the suffix array whose suffixes share at least that many lines. Only
 places in an interval with another place go on to the next length, so the work
 shrinks fast.
@@ -17,16 +17,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.positions import with_position
 from ledgerwatch.session import materialize
 from ledgerwatch.sources.tables import read_table
 
 LEAST_WORDS = 20
+#: Places that one task reads in a round; small rounds need no more tasks than that.
+ROWS_PER_TASK = 200_000
 
 
-def _intervals(places: DataFrame, key: list[str]) -> DataFrame:
-    """The keys that occur at several places, with the first of them."""
-    return places.groupBy(*key).agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "line")).alias("first")).filter("places > 1").drop("places")
+def _repeated(places: DataFrame, key: list[str]) -> DataFrame:
+    """The places whose ``key`` occurs at another place too, with ``first``, the first of these places.
+
+    No two intervals share their first place, so it serves as their name.
+    """
+    first = places.groupBy(*key).agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "line")).alias("first")).filter("places > 1")
+    return places.join(first.drop("places"), key).select("doc_id", "line", "words", "first")
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -34,18 +39,19 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     line = F.posexplode(F.split("text", "\n", -1)).alias("line", "content")
     words = F.size(F.split(F.trim("content"), r"\s+"))
     places = docs.filter(F.col("text").isNotNull()).select("doc_id", line).select(
-        "doc_id", "line", F.xxhash64("content").alias("rank"), F.when(F.trim("content") == "", 0).otherwise(words).cast("long").alias("words"))
-    level = materialize(places.join(_intervals(places, ["rank"]), "rank"))
+        "doc_id", "line", F.xxhash64("content").alias("hash"), F.xxhash64(F.lit(1), "content").alias("other_hash"),
+        F.when(F.trim("content") == "", 0).otherwise(words).cast("long").alias("words"))
+    level = materialize(_repeated(places, ["hash", "other_hash"]))
     repeated, reaches, length = level.select("doc_id", "line"), None, 1
-    while not level.isEmpty():
+    while rows := level.count():
+        level = level.coalesce(max(8, -(-rows // ROWS_PER_TASK)))
         later = (F.struct("doc_id", "line") > F.col("first")) & (F.col("words") >= least_words)
         reach = level.filter(later).select("doc_id", "line", (F.col("line") + length).alias("reach"))
         reaches = reach if reaches is None else reaches.unionByName(reach)
-        half = level.select("doc_id", (F.col("line") - length).alias("line"), F.col("rank").alias("rank_2"), F.col("words").alias("words_2"))
-        pairs = level.select("doc_id", "line", F.col("rank").alias("rank_1"), "words").join(half, ["doc_id", "line"]).select(
-            "doc_id", "line", "rank_1", "rank_2", (F.col("words") + F.col("words_2")).alias("words"))
-        ranks = with_position(_intervals(pairs, ["rank_1", "rank_2"]), ["rank_1", "rank_2"], "rank")
-        level = materialize(pairs.join(ranks, ["rank_1", "rank_2"]).select("doc_id", "line", "rank", "words", "first"))
+        half = level.select("doc_id", (F.col("line") - length).alias("line"), F.col("first").alias("first_2"), F.col("words").alias("words_2"))
+        pairs = materialize(level.select("doc_id", "line", F.col("first").alias("first_1"), "words").join(half, ["doc_id", "line"]).select(
+            "doc_id", "line", "first_1", "first_2", (F.col("words") + F.col("words_2")).alias("words")))
+        level = materialize(_repeated(pairs, ["first_1", "first_2"]))
         length *= 2
     if reaches is None:
         return repeated.select("doc_id", F.array("line").alias("lines"))
