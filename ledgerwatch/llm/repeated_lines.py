@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.joins import lookup_join
 from ledgerwatch.session import materialize
 from ledgerwatch.sources.tables import read_table
 
@@ -28,10 +29,11 @@ ROWS_PER_TASK = 200_000
 def _repeated(places: DataFrame, key: list[str]) -> DataFrame:
     """The places whose ``key`` occurs at another place too, with ``first``, the first of these places.
 
-    No two intervals share their first place, so it serves as their name.
+    No two intervals share their first place, so it serves as their name. One
+    line may fill a large part of a corpus, so hot keys are spread.
     """
     first = places.groupBy(*key).agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "line")).alias("first")).filter("places > 1")
-    return places.join(first.drop("places"), key).select("doc_id", "line", "words", "first")
+    return lookup_join(places, first.drop("places"), key).select("doc_id", "line", "words", "first")
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
