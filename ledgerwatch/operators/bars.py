@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup_join, null_safe_join
-from ledgerwatch.operators.series import moving_average, series_positions
+from ledgerwatch.operators.rules import Z_SCORE_LABEL
+from ledgerwatch.operators.scoring import with_group_stats, with_zscore
+from ledgerwatch.operators.series import moving_average, series_positions, with_previous
 
 SERIES = ["feed", "symbol", "timeframe"]
 BAR_VALUES = ["open", "high", "low", "close", "volume"]
@@ -146,3 +148,48 @@ def flag_labels_by_bar(matched: DataFrame, keys: Sequence[str] = SERIES, index:
             lambda e: e["l"],
         ).alias("flag_labels")
     )
+
+
+def current_bars(bars: DataFrame) -> DataFrame:
+    """The last row, in series order, of every series and bar time: repeats and replaced revisions go."""
+    last = F.max(F.struct(*SERIES_ORDER[1:])).alias("_last")
+    return bars.groupBy(*SERIES, "bar_time").agg(last).select(*SERIES, "bar_time", "_last.*")
+
+
+def _finite(c: str) -> Column:
+    return F.when(F.abs(F.col(c)) < float("inf"), F.col(c))
+
+
+def daily_bars(bars: DataFrame) -> DataFrame:
+    """One candle per series and calendar day, from the day's current bars.
+
+    NULL and non-finite prices are skipped; a value is NULL only when the day
+    has none.
+    """
+    prices = current_bars(bars).withColumns({c: _finite(c) for c in ("open", "high", "low", "close")})
+    time_of = lambda price: F.when(F.col(price).isNotNull(), F.col("bar_time"))
+    return prices.groupBy(*SERIES, day_bucket().alias("bar_date")).agg(
+        F.min_by("open", time_of("open")).alias("open"),
+        F.max(F.greatest("high", "open", "close")).alias("high"),
+        F.min(F.least("low", "open", "close")).alias("low"),
+        F.max_by("close", time_of("close")).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+
+
+def close_jumps(bars: DataFrame, z_threshold: float = 3.0, **join_options) -> DataFrame:
+    """Bars whose close moved unusually far from the close before, for their series.
+
+    The change is scored against the mean and population deviation of all
+    changes of the series. Bars without a finite close take no part.
+    """
+    closed = current_bars(bars).filter(_finite("close").isNotNull())
+    moves = with_previous(closed, ["close"], SERIES, ["bar_time"], day_bucket())
+    moves = moves.withColumn("change", F.col("close") - F.col("previous.close")).filter(F.col("change").isNotNull())
+    scored = with_zscore(with_group_stats(moves, SERIES, "change", ddof=0, **join_options), "change")
+    return scored.filter(F.abs("zscore") > z_threshold).select(
+        *SERIES, "bar_time", F.struct(F.col("bar_time").alias("time"), *BAR_VALUES).alias("data"), "change", "zscore",
+        F.array(F.lit(Z_SCORE_LABEL)).alias("anomaly_types"),
+        F.format_string("The close moved by %.5f (z-score: %.2f), which is unusual for this series.", "change", "zscore").alias("reason"),
+    )

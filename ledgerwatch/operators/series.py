@@ -185,3 +185,20 @@ def series_positions(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
 def preview(df: DataFrame, order: Sequence[ColumnOrName], rows: int = 20) -> DataFrame:
     """The first ``rows`` rows in ``order`` (a distributed top-k, not a sort of everything)."""
     return df.orderBy(*_ordered(order)).limit(rows)
+
+
+def with_previous(df: DataFrame, values: Sequence[str], keys: Sequence[str], order: Sequence[str],
+                  bucket: Column, out: str = "previous") -> DataFrame:
+    """Append ``out``, the ``values`` of the row before in its series as a struct; NULL on the first row.
+
+    ``keys`` must not be NULL, and ``bucket`` must rise with ``order``. Each bucket
+    is sorted on its own; its first row takes the last row of the bucket
+    before from a summary with one row per bucket.
+    """
+    value = F.struct(*values)
+    df = df.withColumn(_B, bucket)
+    last = df.groupBy(*keys, _B).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    before = last.withColumn("_before", F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B))).drop("_last")
+    inside = F.lag(value).over(Window.partitionBy(*keys, _B).orderBy(*_ordered(order)))
+    joined = df.withColumn("_inside", inside).join(before, [*keys, _B])
+    return joined.withColumn(out, F.coalesce("_inside", "_before")).drop(_B, "_inside", "_before")

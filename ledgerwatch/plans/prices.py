@@ -112,6 +112,16 @@ def bar_chart_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chart_data(_bars(spark, tables_dir), _flags(spark, tables_dir))
 
 
+def daily_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intraday bars rolled up to one candle per series and day."""
+    return B.daily_bars(_bars(spark, tables_dir))
+
+
+def bar_anomaly_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose close jumps unusually for their series, as labelled records for a chart."""
+    return B.close_jumps(_bars(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- TSV files
 
 def bar_tsv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,6 +199,43 @@ SELECT b.feed, b.symbol, b.timeframe, b.bar_time, b.received_at,
 FROM fx_bars b JOIN ({SERIES_EXTENTS_SQL}) e USING ({_SERIES_SQL})
 """
 
+_CURRENT_SQL = f"""
+SELECT * FROM fx_bars QUALIFY row_number() OVER (
+  PARTITION BY {_SERIES_SQL}, bar_time ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in B.SERIES_ORDER)}) = 1
+"""
+
+DAILY_BARS_SQL = f"""
+WITH c AS (
+  SELECT * REPLACE (CASE WHEN isfinite(open) THEN open END AS open, CASE WHEN isfinite(high) THEN high END AS high,
+                    CASE WHEN isfinite(low) THEN low END AS low, CASE WHEN isfinite(close) THEN close END AS close)
+  FROM ({_CURRENT_SQL})
+)
+SELECT feed, symbol, timeframe, CAST(bar_time AS DATE) AS bar_date,
+       arg_min(open, bar_time) FILTER (open IS NOT NULL) AS open,
+       max(greatest(high, open, close)) AS high, min(least(low, open, close)) AS low,
+       arg_max(close, bar_time) FILTER (close IS NOT NULL) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars
+FROM c GROUP BY ALL
+"""
+
+BAR_ANOMALY_DETECTION_SQL = f"""
+WITH m AS (
+  SELECT *, close - lag(close) OVER (PARTITION BY {_SERIES_SQL} ORDER BY bar_time) AS change
+  FROM ({_CURRENT_SQL}) WHERE isfinite(close)
+), s AS (
+  SELECT {_SERIES_SQL}, avg(change) AS mean, CASE WHEN min(change) = max(change) THEN 0 ELSE stddev_pop(change) END AS sd
+  FROM m GROUP BY ALL
+), z AS (
+  SELECT m.*, CASE WHEN sd > 0 THEN (change - mean) / sd ELSE 0 END AS zscore
+  FROM m JOIN s USING ({_SERIES_SQL}) WHERE change IS NOT NULL
+)
+SELECT feed, symbol, timeframe, bar_time,
+       struct_pack(time := bar_time, open := open, high := high, low := low, close := close, volume := volume) AS data,
+       change, zscore, ['Z-Score Anomaly'] AS anomaly_types,
+       printf('The close moved by %.5f (z-score: %.2f), which is unusual for this series.', change, zscore) AS reason
+FROM z WHERE abs(zscore) > 3
+"""
+
 _INDEXED_SQL = f"SELECT *, CAST(row_number() OVER ({_WINDOW_SQL}) - 1 AS BIGINT) AS bar_index FROM fx_bars"
 _LABEL_SQL = "CASE WHEN bar_index % 5 = 0 THEN strftime(bar_time, '%Y-%m-%dT%H:%M') END"
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import clean_amount, parse_day_first, strict_amount
 from ledgerwatch.operators import report
-from ledgerwatch.operators.joins import lookup_join
+from ledgerwatch.operators.joins import keep_keys, lookup_join
 from ledgerwatch.operators.rules import classify
 from ledgerwatch.operators.scoring import (
     GROUP,
@@ -31,6 +31,7 @@ from ledgerwatch.operators.scoring import (
     score_transactions,
     zscore,
 )
+from ledgerwatch.operators.series import with_previous
 from ledgerwatch.plans import _sql as q
 from ledgerwatch.session import materialize
 from ledgerwatch.sources.tables import TXN_COLUMNS, read_table
@@ -379,6 +380,37 @@ def strict_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies
 
 
+def strict_detection_by_window(txn: DataFrame, z_threshold: float = 3.0, amount_threshold: float = 50000.0) -> DataFrame:
+    """Strict anomalies with every row scored in a window over its account's rows in the same file.
+
+    The plain reading of the rule that :func:`strict_detection` computes from
+    grouped statistics. A window holds at most the rows of one file.
+    """
+    typed = txn.select(*ROW_ID, parse_day_first("txn_time").alias("txn_time"), "txn_id", "account_id",
+                       strict_amount("amount").alias("amount"), "merchant", "txn_type", "location")
+    bad = typed.filter(F.col("txn_time").isNull() | F.col("amount").isNull())
+    accepted = keep_keys(typed, bad, ["src_file"], "left_anti")
+    scored = score_transactions(accepted, ddof=0, partition_keys=["src_file"], strategy="window")
+    flagged = classify(scored, style="signed", z_threshold=z_threshold, amount_threshold=amount_threshold)
+    return flagged.select(*ROW_ID, F.struct(*TXN_COLUMNS).alias("data"), "anomaly_types", "reason")
+
+
+def strict_detection_population_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the windowed strict detector, report rejected files and every row on
+    which it and the grouped strict detector differ, and return its anomalies."""
+    txn = _txn(spark, tables_dir)
+    windowed = materialize(strict_detection_by_window(txn))
+    grouped, files = strict_detection(txn)
+    report_rejected(files)
+    grouped = materialize(grouped)
+    only = lambda a, b, where: a.exceptAll(b).select(F.lit(where).alias("found_by"), *ROW_ID, "reason")
+    different = materialize(only(windowed, grouped, "window").unionByName(only(grouped, windowed, "groups")))
+    print(f"Rows that differ from the grouped detector: {different.count()}")
+    for r in different.orderBy(*ROW_ID).toLocalIterator():
+        print(f"  {r['src_file']}:{r['src_line']} (only by {r['found_by']}): {r['reason']}")
+    return windowed
+
+
 def strict_anomaly_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict anomalies per label, plus the total as type NULL."""
     anomalies, _ = strict_detection(_txn(spark, tables_dir))
@@ -412,3 +444,36 @@ FROM z WHERE {zf} OR {hf}
 STRICT_DETECTION_SQL = _strict_sql()
 STRICT_ANOMALY_LABEL_COUNTS_SQL = _label_counts_with_total_sql(STRICT_DETECTION_SQL)
 LENIENT_LABEL_COUNTS_WITH_TOTAL_SQL = _label_counts_with_total_sql(LENIENT_DETECTION_SQL)
+
+
+# ---------------------------------------------------------------- location changes
+
+def location_changes(txn: DataFrame) -> DataFrame:
+    """Transactions made in another place than the account's transaction before.
+
+    Rows without a valid time, an account or a location take no part. Copies of
+    a row stand side by side in an account's order, so they change nothing.
+    """
+    known = txn.select(*ROW_ID, "txn_id", "account_id", parse_day_first("txn_time").alias("txn_time"), "location").filter(
+        F.col("txn_time").isNotNull() & (F.col("account_id") != "") & (F.col("location") != ""))
+    order = ["txn_time", *ROW_ID, "txn_id", "location"]
+    rows = with_previous(known, ["txn_time", "location"], ["account_id"], order, F.to_date("txn_time"))
+    return rows.filter(F.col("location") != F.col("previous.location")).select(
+        *known.columns, F.col("previous.txn_time").alias("previous_time"), F.col("previous.location").alias("previous_location"))
+
+
+def location_change_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location changes over all of ``txn_raw``."""
+    return location_changes(_txn(spark, tables_dir))
+
+
+LOCATION_CHANGE_DETECTION_SQL = f"""
+WITH k AS (
+  SELECT src_file, src_line, txn_id, account_id, {q.day_first('txn_time')} AS txn_time, location FROM txn_raw
+), o AS (
+  SELECT *, lag(txn_time) OVER w AS previous_time, lag(location) OVER w AS previous_location
+  FROM k WHERE txn_time IS NOT NULL AND account_id <> '' AND location <> ''
+  WINDOW w AS (PARTITION BY account_id ORDER BY txn_time, src_file, src_line, txn_id NULLS FIRST, location)
+)
+SELECT * FROM o WHERE location <> previous_location
+"""
