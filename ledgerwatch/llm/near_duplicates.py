@@ -9,12 +9,18 @@ neighbours with a common prefix of a least length; where many signatures are
 alike the neighbours are those with the longest common prefix, so the depth
 adapts to each region, and no region is ever compared pair by pair.
 
-Candidates whose signatures agree well enough are confirmed on the full sets.
-Direct neighbours in the first orders already link most copies, so only pairs
-that are not connected by them follow. Then the
-forest is read again, with each component standing together and every document
-also compared with the best-linked one of its region (copies of one original
-may be closer to it than to each other), until no new link is found.
+Candidates whose signatures agree well enough are confirmed on the full sets,
+in several passes, each only between documents that are not connected yet:
+
+1. Direct neighbours in the first orders, which already link most copies.
+2. All neighbours.
+3. The neighbours in a forest where each component stands together, and each
+   document with the best-linked one of its region, as copies of one original
+   may be closer to it than to each other. This repeats until no new link is
+   found.
+
+Documents that share no region with another take part in the first reading of
+the forest only.
 """
 
 from __future__ import annotations
@@ -114,27 +120,29 @@ def _ordered(nodes: DataFrame) -> DataFrame:
     step = 4 * (HASHES // ORDERS)
     ring = F.concat("signature", "signature")
     orders = F.array(*[F.struct(F.lit(k).alias("order"), F.substring(ring, 1 + k * step, 4 * KEY_HASHES).alias("key")) for k in range(ORDERS)])
-    return nodes.select("doc_id", "n_shingles", "component", F.inline(orders))
+    return nodes.select("*", F.inline(orders)).drop("signature")
 
 
 def _hub_pairs(nodes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a`` > ``b`` of a row and the row with most links among those that share its least prefix in some order."""
-    region = F.substring("key", 1, 4 * LEAST_PREFIX).alias("region")
-    rows = _ordered(nodes).select("order", region, "doc_id", "n_shingles", "component")
+    in_region = lambda rows: _ordered(rows).withColumn("region", F.xxhash64("order", F.substring("key", 1, 4 * LEAST_PREFIX)))
     degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("doc_id").alias("degree"))
     hub = F.max_by(F.struct(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_size"), F.col("component").alias("hub_component")),
                    F.struct("degree", -F.col("doc_id")))
-    hubs = rows.join(degrees, "doc_id").groupBy("order", "region").agg(hub.alias("hub")).select("order", "region", "hub.*")
+    hubs = in_region(nodes.join(degrees, "doc_id")).groupBy("region").agg(hub.alias("hub")).select("region", "hub.*")
     size, other = F.col("n_shingles"), F.col("hub_size")
     near = (F.col("component") != F.col("hub_component")) & (100 * F.least(size, other) >= percent * F.greatest(size, other))
-    return rows.join(hubs, ["order", "region"]).filter(near).select(
+    return in_region(nodes).select("region", "doc_id", "n_shingles", "component").join(hubs, "region").filter(near).select(
         F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
 
 
 def _neighbours(nodes: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs ``a`` > ``b`` of the forest over ``doc_id``, ``n_shingles``, ``signature`` and
-    ``component``, and whether they stand side by side in one of the first orders (``close``). Rows of one component make no pair, and only the
-    first and last of a run of them count as neighbours."""
+    """Neighbours ``a`` > ``b`` in the forest over ``doc_id``, ``n_shingles``, ``signature`` and ``component``.
+
+    ``close`` tells whether they stand side by side in one of the first orders,
+    ``alike`` whether their sizes allow a link. Rows of one component make no
+    pair, and only the first and last of a run of them count as neighbours.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before: list[tuple] = []
@@ -144,61 +152,94 @@ def _neighbours(nodes: DataFrame, percent: int) -> DataFrame:
                 order, key, doc, size, component = row
                 before = [b for b in before if b[0] == order and b[1][:4 * LEAST_PREFIX] == key[:4 * LEAST_PREFIX]]
                 for back, (_, _, other, other_size, other_component) in enumerate(reversed(before)):
-                    # A pair whose sizes are further apart can't be similar enough.
-                    if other_component != component and 100 * min(size, other_size) >= percent * max(size, other_size):
-                        found.append((max(doc, other), min(doc, other), back == 0 and order < FIRST_ORDERS))
+                    if other_component != component:
+                        alike = 100 * min(size, other_size) >= percent * max(size, other_size)
+                        found.append((max(doc, other), min(doc, other), back == 0 and order < FIRST_ORDERS, alike))
                 if len(before) > 1 and before[-1][4] == before[-2][4] == component:
                     before.pop()  # within a run of one component, its first and its last row stay
                 before.append(row)
                 before = before[-NEIGHBOURS:]
-            columns = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.bool_()])], ["a", "b", "close"])
+            columns = zip(*found) if found else ((),) * 4
+            types = [pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["a", "b", "close", "alike"])
 
     return (
         _ordered(nodes).repartitionByRange("order", "key", "doc_id").sortWithinPartitions("order", "key", "doc_id")
-        .mapInArrow(pairs, "a long, b long, close boolean").groupBy("a", "b").agg(F.max("close").alias("close"))
+        .mapInArrow(pairs, "a long, b long, close boolean, alike boolean")
+        .groupBy("a", "b").agg(F.max("close").alias("close"), F.max("alike").alias("alike"))
     )
 
 
-def _promising(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose signatures agree in as many places as those of linked documents do."""
+def _with_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``nodes`` with their ``shingles``, made anew from the texts."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            found = [shingler().shingles(t).tobytes() for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(nodes.select("doc_id"), "doc_id", "left_semi")
+    return nodes.join(texts.mapInArrow(sets, "doc_id long, shingles binary"), "doc_id")
+
+
+def confirmed(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of ``nodes`` whose full shingle sets are similar enough.
+
+    Sets are only compared where the signatures agree in as many places as
+    those of linked documents do.
+    """
     share = percent / 100
     least = HASHES * share - DEVIATIONS * (HASHES * share * (1 - share)) ** 0.5
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("signed_a", "signed_b"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("signature_a", "signature_b"))
             yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least))
 
-    signed = lambda side: nodes.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signed_{side}"))
-    return pairs.join(signed("a"), "a").join(signed("b"), "b").select("a", "b", "signed_a", "signed_b").mapInArrow(agree, "a long, b long")
-
-
-def confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
-    pairs = materialize(_promising(nodes, pairs, percent))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
-            found = [shingler().shingles(t).tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
-
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             keep = []
-            for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
+            for a, b in zip(batch.column("shingles_a").to_pylist(), batch.column("shingles_b").to_pylist()):
                 x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = materialize(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, shingles binary"))
-    both = (
-        pairs.join(known.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(known.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-    )
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(similar, "a long, b long")
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(nodes.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        return pairs.select("a", "b", f"{column}_a", f"{column}_b")
+
+    promising = with_both(pairs.select("a", "b"), "signature").mapInArrow(agree, "a long, b long")
+    return with_both(promising, "shingles").mapInArrow(similar, "a long, b long")
+
+
+def _linked_components(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the ``nodes`` that are linked with another."""
+    pairs = materialize(_neighbours(nodes.withColumn("component", F.col("doc_id")), percent))
+    in_company = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    nodes = materialize(_with_sets(docs, nodes.join(in_company, "doc_id", "left_semi")))
+    tried = pairs.filter("close and alike").select("a", "b")
+    links = materialize(confirmed(nodes, tried, percent))
+    components, reread = materialize(connected_components(links)), False
+    while True:
+        named = components.withColumnRenamed("node", "doc_id")
+        placed = nodes.select("doc_id", "n_shingles", "signature").join(named, "doc_id", "left")
+        placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")))
+        if reread:
+            new = _hub_pairs(placed, links, percent).unionByName(_neighbours(placed, percent).filter("alike").select("a", "b")).distinct()
+        else:
+            side = lambda name: placed.select(F.col("doc_id").alias(name), F.col("component").alias(f"in_{name}"))
+            new = pairs.filter("alike").join(side("a"), "a").join(side("b"), "b").filter("in_a <> in_b").select("a", "b")
+        new = materialize(new.join(tried, ["a", "b"], "left_anti"))
+        found = materialize(confirmed(nodes, new, percent))
+        if not found.isEmpty():
+            tried, links = tried.unionByName(new), links.unionByName(found)
+            stars = components.filter("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = materialize(connected_components(stars.unionByName(found)))
+        elif reread:
+            return components
+        reread = True
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -216,39 +257,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("doc_id").alias("class_id"), F.count("doc_id").alias("copies"),
         F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
     nodes = classes.select(F.col("class_id").alias("doc_id"), "n_shingles", "signature")
-
-    components, links, tried = None, None, None
-    while True:
-        placed = nodes.withColumn("component", F.col("doc_id")) if components is None else (
-            nodes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-        pairs = _neighbours(placed, percent)
-        if tried is None:
-            pairs = materialize(pairs)
-            found = materialize(confirmed(docs, nodes, pairs.filter("close"), percent))
-            first = connected_components(found)
-            named = lambda side: first.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
-            apart = F.coalesce("in_a", "a") != F.coalesce("in_b", "b")
-            later = pairs.filter("not close").join(named("a"), "a", "left").join(named("b"), "b", "left").filter(apart)
-            found = found.unionByName(confirmed(docs, nodes, later.select("a", "b"), percent))
-            tried = pairs.select("a", "b")
-        else:
-            pairs = pairs.select("a", "b").unionByName(_hub_pairs(placed, links, percent)).distinct()
-            pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
-            found = confirmed(docs, nodes, pairs, percent)
-            tried = tried.unionByName(pairs)
-        found = materialize(found)
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        components = materialize(connected_components(links))
-
-    classes = classes.select("set_hash", "class_id", "copies")
-    if components is not None:
-        classes = classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-            "set_hash", "copies", F.coalesce("component", "class_id").alias("component_id"))
-    else:
-        classes = classes.select("set_hash", "copies", F.col("class_id").alias("component_id"))
+    components = _linked_components(docs, nodes, percent).withColumnRenamed("node", "class_id")
+    classes = classes.join(components, "class_id", "left").select("set_hash", "copies", F.coalesce("component", "class_id").alias("component_id"))
     grouped = lookup_join(signed.select("doc_id", "n_shingles", "set_hash"), classes, ["set_hash"], "left")
     component = F.coalesce("component_id", "doc_id")
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
