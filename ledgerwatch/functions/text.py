@@ -18,6 +18,9 @@ WS_CHARS = " \t\n\x0b\f\r"
 # quantifiers keep long quoted fields from growing the regex stack.
 CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
+# The same, but a quoted field without a closing quote runs to the end of the line.
+OPEN_CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|\z)|[^,]*+)'
+
 
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove surrounding white space (not only spaces, unlike ``F.trim``)."""
@@ -42,15 +45,22 @@ def _unquote(field: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def csv_fields(line: ColumnOrName) -> Column:
+def _unquote_open(field: Column) -> Column:
+    is_open = field.startswith('"') & (~field.endswith('"') | (F.length(field) == 1))
+    return _unquote(F.when(is_open, F.concat(field, F.lit('"'))).otherwise(field))
+
+
+def csv_fields(line: ColumnOrName, open_quotes: bool = False) -> Column:
     """Split one CSV line into an array of field texts.
 
     Quoted fields lose their quotes and doubled quotes become one; spaces are
     kept; empty fields become NULL elements. A line of six commas gives seven
-    NULLs.
+    NULLs. With ``open_quotes`` a quoted field that is still open at the end
+    of the line stops there and loses its opening quote.
     """
-    raw = F.regexp_extract_all(F.concat(F.lit(","), as_col(line)), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    pattern = OPEN_CSV_FIELD_PATTERN if open_quotes else CSV_FIELD_PATTERN
+    raw = F.regexp_extract_all(F.concat(F.lit(","), as_col(line)), F.lit(pattern), 1)
+    return F.transform(raw, _unquote_open if open_quotes else _unquote)
 
 
 def tsv_fields(line: ColumnOrName) -> Column:

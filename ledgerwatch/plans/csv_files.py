@@ -19,6 +19,8 @@ from ledgerwatch.plans import _sql as q
 from ledgerwatch.plans.transactions import lenient_detection, report_rejected
 from ledgerwatch.session import materialize
 from ledgerwatch.sources.csv_lines import file_validation, scan_csv_lines, strict_rows, typed_lines
+from ledgerwatch.sources.csv_records import join_broken_lines
+from ledgerwatch.sources.files import read_folder_lines
 from ledgerwatch.sources.tables import TXN_COLUMNS, read_table
 
 LINE_ID = ["src_file", "line_no"]
@@ -88,6 +90,27 @@ def strict_csv_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies
 
 
+def lenient_file_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the lenient detector on all CSV files below ``folder``, print the summary and return the anomalies."""
+    rows = scan_csv_lines(read_folder_lines(spark, folder), open_quotes=True)
+    anomalies = materialize(lenient_detection(rows, line="line_no"))
+    report.print_summary(anomalies)
+    return anomalies
+
+
+def strict_file_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the strict detector on all CSV files below ``folder``, whose quoted fields may hold line breaks.
+
+    Rejected files are reported with the line of their first invalid record.
+    """
+    records = materialize(join_broken_lines(read_folder_lines(spark, folder)))
+    anomalies, files = strict_csv_detection(records)
+    report_rejected(files)
+    anomalies = materialize(anomalies)
+    report.print_summary(anomalies)
+    return anomalies
+
+
 # ---------------------------------------------------------------- reference SQL
 # A DuckDB reading of the lines: split into fields with the same quoting rules.
 

@@ -38,23 +38,23 @@ def is_data_line(line_no: Column, text: Column) -> Column:
     return (line_no != HEADER_LINE) & ~is_blank(text)
 
 
-def data_lines(lines: DataFrame, line_no: str = "line_no") -> DataFrame:
+def data_lines(lines: DataFrame, line_no: str = "line_no", open_quotes: bool = False) -> DataFrame:
     """Data lines with their fields split: ``src_file, line_no, _fields``."""
     text = drop_trailing_cr("line")
     return (
         lines.select("src_file", line_no, text.alias(_TEXT))
         .filter(is_data_line(F.col(line_no), F.col(_TEXT)))
-        .select("src_file", line_no, csv_fields(_TEXT).alias(_FIELDS))
+        .select("src_file", line_no, csv_fields(_TEXT, open_quotes).alias(_FIELDS))
     )
 
 
-def scan_csv_lines(lines: DataFrame, line_no: str = "line_no") -> DataFrame:
+def scan_csv_lines(lines: DataFrame, line_no: str = "line_no", open_quotes: bool = False) -> DataFrame:
     """Lenient scan: ``src_file, line_no`` and the seven fields as text.
 
     Missing and empty fields are NULL, further fields are ignored, and a line
     of commas only gives a row of NULLs. Repeated lines stay separate rows.
     """
-    rows = data_lines(lines, line_no)
+    rows = data_lines(lines, line_no, open_quotes)
     return rows.select("src_file", line_no, *[field_at(_FIELDS, i).alias(c) for i, c in enumerate(TXN_COLUMNS)])
 
 

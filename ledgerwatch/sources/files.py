@@ -10,20 +10,24 @@ task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup_join
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], any_line_end: bool = False) -> DataFrame:
     """Read text files as ``src_file, line_no, line`` (1-based line numbers).
 
     Lines end at ``\\n`` only, so a carriage return before it stays in the
-    line for the scanners to handle.
+    line for the scanners to handle. With ``any_line_end`` a carriage return,
+    alone or before ``\\n``, ends a line too. Folders are read with all below them.
     """
+    reader = spark.read.option("recursiveFileLookup", True)
     raw = (
-        spark.read.option("lineSep", "\n").text(path)
+        (reader if any_line_end else reader.option("lineSep", "\n")).text(path)
         .select(
             F.input_file_name().alias("src_file"),
             F.input_file_block_start().alias("_block"),
@@ -45,6 +49,15 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files below ``folder``, with ``src_file`` as the path within it and any line end."""
+    root = re.sub(r"^\w+:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    # File names arrive percent-encoded; a plus sign is itself there.
+    name = F.url_decode(F.replace(F.col("src_file"), F.lit("+"), F.lit("%2B")))
+    return read_lines(spark, folder, any_line_end=True).withColumn(
+        "src_file", F.substring(name, F.instr(name, F.lit(root)) + len(root), F.length(name)))
+
+
 # Text is written as given (no trimming) with RFC 4180 quoting: a quote
 # inside a quoted field is doubled.
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
