@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup_join
+from ledgerwatch.session import materialize
 
 BLOCK_LINES = 100_000
 
@@ -57,15 +58,19 @@ def join_broken_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
 
     starts = _state(F.col("_fixed_before"), F.col("_flips_before"), F.col("_start")) == 0
     ends_open = F.when(starts, F.col("_out")).otherwise(F.col("_in")) == 1
-    rows = rows.select("src_file", "line_no", "line", "_block", starts.alias("_starts"), ends_open.alias("_open"))
+    rows = materialize(rows.select("src_file", "line_no", "line", starts.alias("_starts"), ends_open.alias("_open")))
     whole = rows.filter("_starts and not _open").select("src_file", "line_no", "line")
 
+    # What follows a quote that never closes may be most of a file, so it is never gathered.
+    tails = rows.groupBy("src_file").agg(
+        F.max_by("_open", "line_no").alias("_never_closed"), F.max(F.when(F.col("_starts"), F.col("line_no"))).alias("_tail")).filter("_never_closed")
+    never_closed = tails.select("src_file", F.greatest("_tail", F.lit(2)).alias("line_no"), F.lit('"').alias("line"))
+
     # Only lines of broken records are left; each finds its first line.
-    broken = rows.filter("_open or not _starts")
+    broken = rows.filter("_open or not _starts").join(tails, "src_file", "left").filter("_tail is null or line_no < _tail")
     so_far = Window.partitionBy("src_file").orderBy("line_no")
     broken = broken.withColumn("_first", F.last(F.when(F.col("_starts"), F.col("line_no")), True).over(so_far))
-    parts = F.array_sort(F.collect_list(F.struct("line_no", "line")))
-    joined = broken.groupBy("src_file", "_first").agg(parts.alias("_parts"), F.bool_and("_open").alias("_never_closed"))
-    return whole.unionByName(joined.select(
-        "src_file", F.when(F.col("_never_closed"), F.greatest("_first", F.lit(2))).otherwise(F.col("_first")).alias("line_no"),
-        F.when(F.col("_never_closed"), F.lit('"')).otherwise(F.array_join("_parts.line", "\n")).alias("line")))
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
+    joined = broken.groupBy("src_file", "_first").agg(parts).select(
+        "src_file", F.col("_first").alias("line_no"), F.array_join("_parts.line", "\n").alias("line"))
+    return whole.unionByName(joined).unionByName(never_closed)
