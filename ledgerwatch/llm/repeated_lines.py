@@ -1,15 +1,17 @@
-"""Deletion of repeated runs of lines, by a suffix array over line ids.
+"""Deletion of repeated runs of lines, by prefix doubling over line ids.
+
+A line goes if it lies in a run of lines that occurred earlier and has enough
+words as a whole, however many lines the run has. It is enough to look at the
+shortest runs with enough words, from each line onward and up to each line: a
+longer run is covered by those inside it, and each of them occurred earlier as
+well. All places of one content are among these runs, as their ends follow from
+the content alone.
 
 A corpus is a sequence of line ids per document. Prefix doubling names the
 places where a run of 1, 2, 4, 8 ... lines starts: a run of twice the length is
-known by the pair of names of its halves. Places of equal name are an
-interval of the suffix array whose suffixes share at least that many lines. Only
-places in an interval with another place go on to the next length, so the work
-shrinks fast.
-
-The first place of an interval is the original; at the others the run is
-deleted if it has enough words. A repeated run of any length is covered by
-overlapping runs of these lengths.
+known by the pair of names of its halves, and a run of any length by the names
+of the two overlapping runs at its ends. Only places whose run occurs at another
+place too go on to the next length, up to that of the longest run looked at.
 """
 
 from __future__ import annotations
@@ -33,7 +35,26 @@ def _repeated(places: DataFrame, key: list[str]) -> DataFrame:
     line may fill a large part of a corpus, so hot keys are spread.
     """
     first = places.groupBy(*key).agg(F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "line")).alias("first")).filter("places > 1")
-    return lookup_join(places, first.drop("places"), key).select("doc_id", "line", "words", "first")
+    return lookup_join(places, first.drop("places"), key).drop(*key)
+
+
+def _shortest_runs(lines: DataFrame, least_words: int) -> DataFrame:
+    """``doc_id``, ``line`` and ``length`` of the shortest runs of at least ``least_words`` words that start or end at one of the ``lines``.
+
+    Runs don't cross lines that are missing. A run may be listed twice.
+    """
+    in_doc = Window.partitionBy("doc_id").orderBy("line")
+    through = F.sum("words").over(in_doc.rowsBetween(Window.unboundedPreceding, 0))
+    lines = lines.select("doc_id", "line", "words", (F.col("line") - F.row_number().over(in_doc)).alias("block"), through.alias("through"))
+    lines = lines.withColumn("before", F.col("through") - F.col("words"))
+    onward = Window.partitionBy("doc_id", "block").orderBy("before").rangeBetween(0, least_words - 1)
+    back = Window.partitionBy("doc_id", "block").orderBy("through").rangeBetween(1 - least_words, 0)
+    ends = lines.select("doc_id", "line", "before", "through", F.max("line").over(onward).alias("last"), F.max("through").over(onward).alias("last_through"),
+                        F.min("line").over(back).alias("start"), F.min("before").over(back).alias("start_before"))
+    run = lambda start, last, words: F.when(words >= least_words, F.struct(start.alias("line"), (last - start + 1).alias("length")))
+    line = F.col("line")
+    runs = F.array(run(line, F.col("last"), F.col("last_through") - F.col("before")), run(F.col("start"), line, F.col("through") - F.col("start_before")))
+    return ends.select("doc_id", F.explode(runs).alias("run")).filter("run is not null").select("doc_id", "run.*")
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -43,20 +64,26 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     places = docs.filter(F.col("text").isNotNull()).select("doc_id", line).select(
         "doc_id", "line", F.xxhash64("content").alias("hash"), F.xxhash64(F.lit(1), "content").alias("other_hash"),
         F.when(F.trim("content") == "", 0).otherwise(words).cast("long").alias("words"))
-    level = materialize(_repeated(places, ["hash", "other_hash"]))
-    repeated, reaches, length = level.select("doc_id", "line"), None, 1
-    while rows := level.count():
+    lines = materialize(_repeated(places, ["hash", "other_hash"]))
+    repeated, level, reaches, length = lines.select("doc_id", "line"), lines.drop("words"), None, 1
+    runs = materialize(_shortest_runs(lines, least_words))
+    longest = runs.agg(F.max("length")).first()[0] or 0
+    while length <= longest and (rows := level.count()):
         level = level.coalesce(max(8, -(-rows // ROWS_PER_TASK)))
-        later = (F.struct("doc_id", "line") > F.col("first")) & (F.col("words") >= least_words)
-        reach = level.filter(later).select("doc_id", "line", (F.col("line") + length).alias("reach"))
+        ending = level.select("doc_id", F.col("line").alias("end_line"), F.col("first").alias("first_2"))
+        ended = runs.filter(F.col("length").between(length, 2 * length - 1)).withColumn("end_line", F.col("line") + F.col("length") - length)
+        named = materialize(ended.join(level.withColumnRenamed("first", "first_1"), ["doc_id", "line"]).join(ending, ["doc_id", "end_line"]).select(
+            "doc_id", "line", "length", (F.col("line") + F.col("length")).alias("reach"), "first_1", "first_2"))
+        later = F.struct("doc_id", "line") > F.col("first")
+        reach = _repeated(named, ["first_1", "first_2", "length"]).filter(later).select("doc_id", "line", "reach")
         reaches = reach if reaches is None else reaches.unionByName(reach)
-        half = level.select("doc_id", (F.col("line") - length).alias("line"), F.col("first").alias("first_2"), F.col("words").alias("words_2"))
-        pairs = materialize(level.select("doc_id", "line", F.col("first").alias("first_1"), "words").join(half, ["doc_id", "line"]).select(
-            "doc_id", "line", "first_1", "first_2", (F.col("words") + F.col("words_2")).alias("words")))
-        level = materialize(_repeated(pairs, ["first_1", "first_2"]))
         length *= 2
+        if length <= longest:
+            half = ending.select("doc_id", (F.col("end_line") - length // 2).alias("line"), "first_2")
+            pairs = materialize(level.withColumnRenamed("first", "first_1").join(half, ["doc_id", "line"]))
+            level = materialize(_repeated(pairs, ["first_1", "first_2"]))
     if reaches is None:
-        return repeated.select("doc_id", F.array("line").alias("lines"))
+        return repeated.limit(0).select("doc_id", F.array("line").alias("lines"))
     reaches = reaches.groupBy("doc_id", "line").agg(F.max("reach").alias("reach"))
     so_far = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     covered = repeated.join(reaches, ["doc_id", "line"], "left").withColumn("reach", F.max("reach").over(so_far)).filter("reach > line")
@@ -64,7 +91,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 
 def delete_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Delete the later copies of repeated line runs of at least ``least_words`` words from ``text``.
+    """Delete the later copies of repeated line runs of at least ``least_words`` words, one or more, from ``text``.
 
     ``docs`` has a unique ``doc_id``; all its columns are kept, and
     ``removed_lines`` is appended. Earlier means a smaller ``doc_id``, or further

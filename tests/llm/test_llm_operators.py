@@ -196,6 +196,29 @@ def test_repeated_lines_lose_their_later_copies(docs, empty):
     assert repeated_lines.delete_repeated_lines(empty).count() == 0
 
 
+def test_repeated_runs_count_the_words_of_all_their_lines(spark):
+    r = random.Random(5)
+    run = lambda seed, *counts: [words(1000 * seed + k, n) for k, n in enumerate(counts)]
+    texts = []
+    for seed, counts in enumerate([(9, 9, 9), (4,) * 7, (40, 5, 5), (5, 5, 40), (9, 0, 0, 9, 1, 1), (6, 6, 7)], 1):
+        texts += [[words(9000 + 2 * seed + k, 3), *run(seed, *counts), words(9500 + 2 * seed + k, 3)] for k in range(2)]
+    pool = ["", " ", *run(50, 1, 2, 3, 5, 8, 13, 25)]
+    texts += [r.choices(pool, k=r.randint(1, 14)) for _ in range(40)]
+    seen, expected = set(), {}
+    for doc, lines in enumerate(texts):
+        gone = set()
+        for i in range(len(lines)):
+            for j in range(len(lines), i, -1):
+                if tuple(lines[i:j]) in seen and sum(len(x.split()) for x in lines[i:j]) >= 20:
+                    gone.update(range(i, j))
+            # Runs that start here are earlier than those that start further down.
+            seen.update(tuple(lines[i:j]) for j in range(i + 1, len(lines) + 1))
+        expected[doc] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {x["doc_id"]: x["text"] for x in repeated_lines.delete_repeated_lines(table).collect()} == expected
+    assert expected[1].count("\n") == 1 and expected[11].count("\n") == 4
+
+
 def test_repeated_bytes_equal_brute_force(docs, empty):
     rows, seen = {r["doc_id"]: r for r in repeated_bytes.remove_repeated_bytes(docs).collect()}, set()
     for doc, text in sorted(texts_by_id().items()):
