@@ -4,20 +4,19 @@ A document is the set of its 5-word shingles. Documents with equal sets are one
 class, whose smallest id stands for all. Each class gets a MinHash signature,
 and the forest is a number of sorted orders of the signatures, each starting at
 another place of the signature. Similar documents share a long prefix in some
-order and so lie close together there. A document's candidates are its next
-neighbours with a common prefix of a least length; where many signatures are
-alike the neighbours are those with the longest common prefix, so the depth
-adapts to each region, and no region is ever compared pair by pair.
+order and so lie close together there. A document's candidates are at first its
+next neighbours with a common prefix of a least length, those with the longest
+one where many signatures are alike.
 
 Candidates whose signatures agree well enough are confirmed on the full sets,
 in several passes, each only between documents that are not connected yet:
 
 1. Direct neighbours in the first orders, which already link most copies.
 2. All neighbours.
-3. The neighbours in a forest where each component stands together, and each
-   document with the best-linked one of its region, as copies of one original
-   may be closer to it than to each other. This repeats until no new link is
-   found.
+3. All documents that share one of their rarest shingles. Two sets above the
+   threshold always do, if enough of the rarest are taken, so no link between two
+   components is left out. Documents that have only a common template in common
+   differ in just these shingles, so a large region is not compared pair by pair.
 
 Documents that share no region with another take part in the first reading of
 the forest only.
@@ -52,6 +51,8 @@ FIRST_ORDERS = 2
 #: Signatures of linked documents agree in fewer places than expected by so many standard deviations once in a billion pairs.
 DEVIATIONS = 6
 MAX_CACHED_WORDS = 600_000
+#: Shingles are counted in so many buckets. Any order of the shingles gives right results; rare ones first give few candidates.
+COUNT_BITS = 20
 
 
 class Shingler:
@@ -123,19 +124,6 @@ def _ordered(nodes: DataFrame) -> DataFrame:
     return nodes.select("*", F.inline(orders)).drop("signature")
 
 
-def _hub_pairs(nodes: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` > ``b`` of a row and the row with most links among those that share its least prefix in some order."""
-    in_region = lambda rows: _ordered(rows).withColumn("region", F.xxhash64("order", F.substring("key", 1, 4 * LEAST_PREFIX)))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("doc_id").alias("degree"))
-    hub = F.max_by(F.struct(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_size"), F.col("component").alias("hub_component")),
-                   F.struct("degree", -F.col("doc_id")))
-    hubs = in_region(nodes.join(degrees, "doc_id")).groupBy("region").agg(hub.alias("hub")).select("region", "hub.*")
-    size, other = F.col("n_shingles"), F.col("hub_size")
-    near = (F.col("component") != F.col("hub_component")) & (100 * F.least(size, other) >= percent * F.greatest(size, other))
-    return in_region(nodes).select("region", "doc_id", "n_shingles", "component").join(hubs, "region").filter(near).select(
-        F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
-
-
 def _neighbours(nodes: DataFrame, percent: int) -> DataFrame:
     """Neighbours ``a`` > ``b`` in the forest over ``doc_id``, ``n_shingles``, ``signature`` and ``component``.
 
@@ -214,32 +202,90 @@ def confirmed(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return with_both(promising, "shingles").mapInArrow(similar, "a long, b long")
 
 
+def _bucket_counts(nodes: DataFrame) -> np.ndarray:
+    """How many shingles of the ``nodes`` fall into each of the buckets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for shingles in batch.column(0).to_pylist():
+                np.add.at(counts, np.frombuffer(shingles, np.uint64) >> np.uint64(64 - COUNT_BITS), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
+
+    found = nodes.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def _rarest_shingles(nodes: DataFrame, percent: int) -> DataFrame:
+    """``shingle``, ``doc_id``, ``n_shingles``, ``component`` and ``few`` for the rarest shingles of each row.
+
+    Of two sets above the threshold, the rarest shingles of the larger one hold
+    one of the ``few`` rarest of the smaller one: else they would share too little.
+    """
+    counts = _bucket_counts(nodes)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            taken, lengths, few = [], [], []
+            for shingles in batch.column(3).to_pylist():
+                own = np.frombuffer(shingles, np.uint64)
+                n = len(own)
+                length = n + 1 + -percent * n // 100
+                order = np.argsort(counts[own >> np.uint64(64 - COUNT_BITS)], kind="stable")  # equal counts stay in order of hash
+                taken.append(own[order[:length]].view(np.int64))
+                lengths.append(length)
+                few.append(np.arange(length) < n + 1 + -2 * percent * n // (100 + percent))
+            if taken:
+                rows = [np.repeat(batch.column(c).to_numpy(), lengths) for c in range(3)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.concatenate(taken), *rows, np.concatenate(few))],
+                                                 ["shingle", "doc_id", "n_shingles", "component", "few"])
+
+    return nodes.select("doc_id", "n_shingles", "component", "shingles").mapInArrow(
+        rarest, "shingle long, doc_id long, n_shingles long, component long, few boolean")
+
+
+def _pairs_between_components(nodes: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a`` > ``b`` of ``nodes`` in different components that can be similar enough.
+
+    Components meet first, so the rows of one component are never paired.
+    """
+    rare = materialize(_rarest_shingles(nodes, percent))
+    shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
+    rare = materialize(rare.join(shared, "shingle", "left_semi"))
+    meeting = rare.groupBy("shingle", "component").agg(F.max("few").alias("few"))
+    others = meeting.filter("few").select("shingle", F.col("component").alias("other_component"))
+    meeting = meeting.select("shingle", "component").join(others, "shingle").filter("component <> other_component")
+    smaller = rare.filter("few").select("shingle", F.col("component").alias("other_component"), F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_size"))
+    near = (F.col("n_shingles") >= F.col("other_size")) & (100 * F.col("other_size") >= percent * F.col("n_shingles"))
+    return rare.drop("few").join(meeting, ["shingle", "component"]).join(smaller, ["shingle", "other_component"]).filter(near).select(
+        F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+
+
 def _linked_components(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the ``nodes`` that are linked with another."""
     pairs = materialize(_neighbours(nodes.withColumn("component", F.col("doc_id")), percent))
     in_company = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     nodes = materialize(_with_sets(docs, nodes.join(in_company, "doc_id", "left_semi")))
     tried = pairs.filter("close and alike").select("a", "b")
-    links = materialize(confirmed(nodes, tried, percent))
-    components, reread = materialize(connected_components(links)), False
-    while True:
+    components = materialize(connected_components(confirmed(nodes, tried, percent)))
+    for exhaustive in (False, True):
         named = components.withColumnRenamed("node", "doc_id")
-        placed = nodes.select("doc_id", "n_shingles", "signature").join(named, "doc_id", "left")
-        placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")))
-        if reread:
-            new = _hub_pairs(placed, links, percent).unionByName(_neighbours(placed, percent).filter("alike").select("a", "b")).distinct()
+        placed = nodes.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        if exhaustive:
+            new = _pairs_between_components(placed, percent)
         else:
             side = lambda name: placed.select(F.col("doc_id").alias(name), F.col("component").alias(f"in_{name}"))
             new = pairs.filter("alike").join(side("a"), "a").join(side("b"), "b").filter("in_a <> in_b").select("a", "b")
         new = materialize(new.join(tried, ["a", "b"], "left_anti"))
         found = materialize(confirmed(nodes, new, percent))
         if not found.isEmpty():
-            tried, links = tried.unionByName(new), links.unionByName(found)
             stars = components.filter("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
             components = materialize(connected_components(stars.unionByName(found)))
-        elif reread:
-            return components
-        reread = True
+        tried = tried.unionByName(new)
+    return components
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

@@ -161,6 +161,15 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_pairs_are_found_among_many_documents_of_one_template(spark):
+    # Two documents of a pair share 176 of 204 shingles, others 170 of 210.
+    template = words(7, 174)
+    texts = [f"{template} {' '.join(f'p{i // 2}x{k}' for k in range(6))} {' '.join(f'd{i}x{k}' for k in range(14))}" for i in range(1200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(table).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(1200)}
+
+
 def test_fingerprints_estimate_likeness(docs, empty):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     texts = sorted(texts_by_id().items(), reverse=True)
