@@ -25,9 +25,25 @@ _AMOUNT_FLAG = "_amount_flag"
 
 
 def amount_text(amount: Column) -> Column:
-    """The amount as the detectors print it: the JVM's text for a double,
-    e.g. ``100.0``, ``-114.15``, ``1.23456789E7``, ``5.0E-4``."""
-    return amount.cast("string")
+    """The amount as the detectors print it: its shortest decimal that reads back
+    as the same number, e.g. ``100.0``, ``-114.15``, ``1.23456789E7``, ``5.0E-4``.
+
+    That is the JVM's text for a double, but for some numbers in exponent form,
+    to which the JVM gives more digits than they need: 2e23 is
+    ``1.9999999999999998E23`` there. These are rounded to 15, 16 or 17 digits, the first that suffices.
+    """
+    text = amount.cast("string")
+    mantissa, exponent = F.substring_index(text, "E", 1).try_cast("decimal(20,18)"), F.substring_index(text, "E", -1).try_cast("int")
+
+    def rounded(places: int) -> Column:
+        short = F.round(mantissa, places)
+        carried = F.abs(short) >= 10
+        digits = F.when(carried, F.when(short > 0, "1.0").otherwise("-1.0")).otherwise(
+            F.regexp_replace(short.cast("string"), r"(\.[0-9]+?)0+$", "$1"))
+        candidate = F.concat(digits, F.lit("E"), (exponent + carried.cast("int")).cast("string"))
+        return F.when(candidate.try_cast("double") == amount, candidate)
+
+    return F.when(text.contains("E"), F.coalesce(rounded(14), rounded(15), rounded(16), text)).otherwise(text)
 
 
 def zscore_text(z: Column, style: str) -> Column:
