@@ -202,3 +202,21 @@ def with_previous(df: DataFrame, values: Sequence[str], keys: Sequence[str], ord
     inside = F.lag(value).over(Window.partitionBy(*keys, _B).orderBy(*_ordered(order)))
     joined = df.withColumn("_inside", inside).join(before, [*keys, _B])
     return joined.withColumn(out, F.coalesce("_inside", "_before")).drop(_B, "_inside", "_before")
+
+
+def last_known(df: DataFrame, value: str, keys: Sequence[str], order: str, bucket: Column, out: str, following: bool = False) -> DataFrame:
+    """Append ``out``: the last non-NULL ``value`` of the series up to each row's ``order``, ties included.
+
+    With ``following`` it is the first one from the row's ``order`` on. ``keys``
+    must not be NULL, and ``bucket`` must rise with ``order``. Each bucket is sorted on
+    its own; what it takes over comes from a summary with one row per bucket.
+    """
+    place = F.when(F.col(value).isNotNull(), F.col(order))
+    direction, nearest = (F.desc, F.min_by) if following else (F.asc, F.max_by)
+    df = df.withColumn(_B, bucket)
+    summary = df.groupBy(*keys, _B).agg(nearest(value, place).alias("_known"))
+    earlier = Window.partitionBy(*keys).orderBy(direction(_B)).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, _B, F.last("_known", True).over(earlier).alias("_carried"))
+    inside = F.last(value, True).over(Window.partitionBy(*keys, _B).orderBy(direction(order)))
+    joined = df.withColumn("_inside", inside).join(summary, [*keys, _B])
+    return joined.withColumn(out, F.coalesce("_inside", "_carried")).drop(_B, "_inside", "_carried")

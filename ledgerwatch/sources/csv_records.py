@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup_join
+from ledgerwatch.operators.series import last_known
 from ledgerwatch.session import materialize
 
 BLOCK_LINES = 100_000
@@ -29,6 +30,15 @@ def _state(fixed: Column, flips: Column, start: Column) -> Column:
     return F.coalesce(fixed, start).bitwiseXOR(flips)
 
 
+def with_first_line(broken: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Append ``_first``, the number of the line on which each line's record starts.
+
+    It is searched in blocks of lines, so a file full of broken records is spread over many tasks.
+    """
+    starts = broken.withColumn("_start_line", F.when(F.col("_starts"), F.col("line_no")))
+    return last_known(starts, "_start_line", ["src_file"], "line_no", F.floor(F.col("line_no") / block_lines), "_first").drop("_start_line")
+
+
 def join_broken_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Turn lines (``src_file, line_no, line``) into records of the same columns.
 
@@ -68,8 +78,7 @@ def join_broken_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
 
     # Only lines of broken records are left; each finds its first line.
     broken = rows.filter("_open or not _starts").join(tails, "src_file", "left").filter("_tail is null or line_no < _tail")
-    so_far = Window.partitionBy("src_file").orderBy("line_no")
-    broken = broken.withColumn("_first", F.last(F.when(F.col("_starts"), F.col("line_no")), True).over(so_far))
+    broken = with_first_line(broken, block_lines)
     parts = F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
     joined = broken.groupBy("src_file", "_first").agg(parts).select(
         "src_file", F.col("_first").alias("line_no"), F.array_join("_parts.line", "\n").alias("line"))

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from ledgerwatch.plans.csv_files import lenient_file_detection, strict_file_detection
-from ledgerwatch.sources.csv_records import join_broken_lines
+from ledgerwatch.sources.csv_records import join_broken_lines, with_first_line
 
 HEADER = "time,id,account,amount,merchant,type,location"
 
@@ -45,3 +45,17 @@ def test_records_equal_a_sequential_reader(spark, block):
     found = join_broken_lines(spark.createDataFrame(lines, "src_file string, line_no long, line string"), block).collect()
     read = [(f["src_file"], next(csv.reader(io.StringIO(f["line"], newline="")))) for f in sorted(found, key=lambda f: (f["src_file"], f["line_no"]))]
     assert read == expected
+
+
+def test_broken_records_of_one_file_are_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    lines = spark.range(9000).select(F.lit("one").alias("src_file"), F.col("id").alias("line_no"), (F.col("id") % 3 == 0).alias("_starts"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = with_first_line(lines, block_lines=100).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(r["_first"] == r["line_no"] // 3 * 3 for r in tasks)
+    sizes = [sum(r["task"] == task for r in tasks) for task in {r["task"] for r in tasks}]
+    assert len(sizes) > 4 and max(sizes) < 4500
