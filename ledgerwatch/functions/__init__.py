@@ -15,6 +15,7 @@ from ledgerwatch.functions.text import (
     drop_trailing_cr,
     field_at,
     is_blank,
+    strip_unicode_ws,
     strip_ws,
     tsv_fields,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "parse_bar_time",
     "parse_day_first",
     "strict_amount",
+    "strip_unicode_ws",
     "strip_ws",
     "tsv_fields",
     "whole_int32",

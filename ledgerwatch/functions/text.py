@@ -11,6 +11,11 @@ from ledgerwatch.functions._util import ColumnOrName, as_col
 # feed, carriage return.
 WS_CHARS = " \t\n\x0b\f\r"
 
+# Every character with Unicode's White_Space property, no-break spaces included.
+UNICODE_WS_CHARS = (
+    "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+
 # One comma-separated field with the comma before it (the line gets a leading
 # comma, so every match is non-empty and no field is skipped). A field that
 # starts with a double quote runs to its closing quote and may contain commas
@@ -27,6 +32,11 @@ def strip_ws(c: ColumnOrName) -> Column:
     return F.btrim(as_col(c), F.lit(WS_CHARS))
 
 
+def strip_unicode_ws(c: ColumnOrName) -> Column:
+    """Remove surrounding white space of any script."""
+    return F.btrim(as_col(c), F.lit(UNICODE_WS_CHARS))
+
+
 def drop_trailing_cr(c: ColumnOrName) -> Column:
     """Remove exactly one carriage return at the very end of a line."""
     text = as_col(c)

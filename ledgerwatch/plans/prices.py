@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators import bars as B
 from ledgerwatch.operators.joins import null_safe_join
 from ledgerwatch.operators.series import moving_average, preview
+from ledgerwatch.operators.trends import flag_outcomes, trend_turns
 from ledgerwatch.plans import _sql as q
 from ledgerwatch.session import scratch_path
 from ledgerwatch.sources.files import read_csv, write_csv
@@ -122,6 +123,16 @@ def bar_anomaly_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return B.close_jumps(_bars(spark, tables_dir))
 
 
+def flag_outcome_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the price did within a day or more after each bar flag."""
+    return flag_outcomes(_flags(spark, tables_dir), _bars(spark, tables_dir))
+
+
+def trend_turn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars at which the trend of a series turns."""
+    return trend_turns(_bars(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- TSV files
 
 def bar_tsv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,3 +334,31 @@ PRICE_SMOOTHING_SQL = f"""
 SELECT *, avg(close) OVER (PARTITION BY src_file ORDER BY time, line_no ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg
 FROM ({BAR_TSV_SCAN_SQL})
 """
+
+FLAG_OUTCOME_SQL = f"""
+WITH c AS (SELECT * FROM ({_CURRENT_SQL}) WHERE isfinite(close)),
+f AS (SELECT flag_id, feed, symbol, timeframe, anomaly_types, bar.time AS time, bar.time + INTERVAL 24 HOURS AS after FROM bar_flags),
+b AS (
+  SELECT f.*, c.bar_time AS base_time, c.close AS base_close FROM f ASOF LEFT JOIN c
+  ON f.feed = c.feed AND f.symbol = c.symbol AND f.timeframe = c.timeframe AND f.time >= c.bar_time
+)
+SELECT flag_id, b.feed, b.symbol, b.timeframe, anomaly_types, base_time, base_close, c.bar_time AS later_time, c.close AS later_close,
+       CASE WHEN base_close <> 0 THEN (c.close - base_close) / base_close END AS price_move
+FROM b ASOF LEFT JOIN c ON b.feed = c.feed AND b.symbol = c.symbol AND b.timeframe = c.timeframe AND b.after <= c.bar_time
+"""
+
+# One step per bar, as the rule is written.
+TREND_TURN_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT {_SERIES_SQL}, bar_time, close, row_number() OVER (PARTITION BY {_SERIES_SQL} ORDER BY bar_time) AS n FROM ({_CURRENT_SQL}) WHERE isfinite(close)
+), a AS (
+  SELECT *, close AS fast_avg, close AS slow_avg FROM c WHERE n = 1
+  UNION ALL
+  SELECT c.*, fast_avg + 2 / 13 * (c.close - fast_avg), slow_avg + 2 / 27 * (c.close - slow_avg) FROM a JOIN c
+  ON a.feed = c.feed AND a.symbol = c.symbol AND a.timeframe = c.timeframe AND c.n = a.n + 1
+), t AS (
+  SELECT *, CASE WHEN fast_avg > slow_avg THEN 'up' ELSE 'down' END AS trend FROM a WHERE abs(fast_avg - slow_avg) > 1e-9 * abs(slow_avg)
+)
+SELECT {_SERIES_SQL}, bar_time, trend, close, fast_avg, slow_avg FROM t
+QUALIFY trend <> lag(trend) OVER (PARTITION BY {_SERIES_SQL} ORDER BY bar_time)
+"""

@@ -48,8 +48,9 @@ def _norm(v, digits: int):
 
 
 def normalized(rows, digits: int = 6) -> list[tuple]:
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: repr(r))
+    """The rows with plain values, in the order of their rounded ones."""
+    rounded = lambda r, places: tuple(_norm(v, places) for v in r)
+    return [rounded(r, 15) for r in sorted(rows, key=lambda r: repr(rounded(r, digits)))]
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -66,7 +67,7 @@ def _close(a, b, rel: float = 1e-9) -> bool:
 
 def assert_same_rows(df, tables_dir: str, sql: str, digits: int = 6) -> None:
     """Assert the Spark DataFrame and the DuckDB query return the same rows
-    (same columns, any order, floats compared after rounding)."""
+    (same columns, any order, floats equal but for their last digits)."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(tables_dir, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
