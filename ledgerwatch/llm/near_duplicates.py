@@ -15,8 +15,8 @@ in several passes, each only between documents that are not connected yet:
 2. All neighbours.
 3. All documents that share one of their rarest shingles. Two sets above the
    threshold always do, if enough of the rarest are taken, so no link between two
-   components is left out. Documents that have only a common template in common
-   differ in just these shingles, so a large region is not compared pair by pair.
+   components is left out. Small groups give pairs; large ones are compared inside
+   the tasks, which write only links that connect components.
 
 Documents that share no region with another take part in the first reading of
 the forest only.
@@ -29,6 +29,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,11 @@ DEVIATIONS = 6
 MAX_CACHED_WORDS = 600_000
 #: Shingles are counted in so many buckets. Any order of the shingles gives right results; rare ones first give few candidates.
 COUNT_BITS = 20
+#: Documents that share a rare shingle are listed as pairs in groups up to this size; larger groups are compared inside tasks.
+SMALL_GROUP = 20
+#: Bounds of a tile of such a group: documents, and shingles of all of them.
+CROWD_ROWS, CROWD_SHINGLES = 500, 2_000_000
+MATRIX_COLUMNS = 4096
 
 
 class Shingler:
@@ -247,21 +253,63 @@ def _rarest_shingles(nodes: DataFrame, percent: int) -> DataFrame:
         rarest, "shingle long, doc_id long, n_shingles long, component long, few boolean")
 
 
-def _pairs_between_components(nodes: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a`` > ``b`` of ``nodes`` in different components that can be similar enough.
+def _pairs_in_small_groups(rare: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a`` > ``b`` in different components that share a shingle of ``rare`` and can be similar enough by their sizes."""
+    larger = rare.select("shingle", F.col("doc_id").alias("other"), F.col("component").alias("other_component"), F.col("n_shingles").alias("other_size"))
+    near = (F.col("n_shingles") <= F.col("other_size")) & (100 * F.col("n_shingles") >= percent * F.col("other_size"))
+    return rare.filter("few").join(larger, "shingle").filter((F.col("component") != F.col("other_component")) & near).select(
+        F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+
+
+def links_between(ids: np.ndarray, components: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all documents whose sets are similar enough; none between documents connected otherwise.
 
-    Components meet first, so the rows of one component are never paired.
+    The common shingles of all pairs at once are a product of the matrix of
+    documents and shingles with itself, made from some columns at a time.
     """
+    sizes = np.array([len(s) for s in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, column = np.repeat(np.arange(len(sets)), sizes)[counts[column] > 1], (np.cumsum(counts > 1) - 1)[column][counts[column] > 1]
+    order = np.argsort(column, kind="stable")
+    row, column, common = row[order], column[order], np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + MATRIX_COLUMNS)))
+        matrix = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+        matrix[row[part], column[part] - start] = 1
+        common += matrix @ matrix.T
+    linked, found, component = 100 * common >= percent * (sizes[:, None] + sizes - common), [], components.copy()
+    for i in range(len(sets)):
+        while (others := np.flatnonzero(linked[i] & (component != component[i]))).size:
+            found.append((max(ids[i], ids[others[0]]), min(ids[i], ids[others[0]])))
+            component[component == component[others[0]]] = component[i]
+    return found
+
+
+def _links_in_crowds(nodes: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """Links ``a`` > ``b`` that connect the ``nodes`` in the large groups of ``rare``, confirmed on full sets inside the tasks.
+
+    Groups are cut into tiles of bounded size, and each two tiles meet in one task. Only links
+    that connect components leave it, so the result grows with the group, not with its pairs.
+    """
+    tiles = rare.groupBy("shingle").agg(F.ceil(F.greatest(F.count("doc_id") / CROWD_ROWS, F.sum("n_shingles") / CROWD_SHINGLES)).cast("int").alias("tiles"))
+    members = rare.select("shingle", "doc_id", "component").join(tiles, "shingle").withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    members = members.withColumn("low", F.least("tile", "other")).withColumn("high", F.greatest("tile", "other"))
+
+    def connect(part: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in part["shingles"]]
+        return pd.DataFrame(links_between(part["doc_id"].to_numpy(), part["component"].to_numpy(), sets, percent), columns=["a", "b"])
+
+    return members.join(nodes.select("doc_id", "shingles"), "doc_id").groupBy("shingle", "low", "high").applyInPandas(connect, "a long, b long").distinct()
+
+
+def _links_between_components(nodes: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all components of ``nodes`` with similar documents, pairs already ``tried`` apart."""
     rare = materialize(_rarest_shingles(nodes, percent))
-    shared = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("shingle")
-    rare = materialize(rare.join(shared, "shingle", "left_semi"))
-    meeting = rare.groupBy("shingle", "component").agg(F.max("few").alias("few"))
-    others = meeting.filter("few").select("shingle", F.col("component").alias("other_component"))
-    meeting = meeting.select("shingle", "component").join(others, "shingle").filter("component <> other_component")
-    smaller = rare.filter("few").select("shingle", F.col("component").alias("other_component"), F.col("doc_id").alias("other"), F.col("n_shingles").alias("other_size"))
-    near = (F.col("n_shingles") >= F.col("other_size")) & (100 * F.col("other_size") >= percent * F.col("n_shingles"))
-    return rare.drop("few").join(meeting, ["shingle", "component"]).join(smaller, ["shingle", "other_component"]).filter(near).select(
-        F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+    groups = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("doc_id").alias("members"))
+    rare = materialize(rare.join(groups.filter("low < high").select("shingle", "members"), "shingle"))
+    pairs = materialize(_pairs_in_small_groups(rare.filter(F.col("members") <= SMALL_GROUP), percent).join(tried, ["a", "b"], "left_anti"))
+    return confirmed(nodes, pairs, percent).unionByName(_links_in_crowds(nodes, rare.filter(F.col("members") > SMALL_GROUP), percent))
 
 
 def _linked_components(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -275,16 +323,15 @@ def _linked_components(docs: DataFrame, nodes: DataFrame, percent: int) -> DataF
         named = components.withColumnRenamed("node", "doc_id")
         placed = nodes.join(named, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         if exhaustive:
-            new = _pairs_between_components(placed, percent)
+            found = materialize(_links_between_components(placed, tried, percent))
         else:
             side = lambda name: placed.select(F.col("doc_id").alias(name), F.col("component").alias(f"in_{name}"))
             new = pairs.filter("alike").join(side("a"), "a").join(side("b"), "b").filter("in_a <> in_b").select("a", "b")
-        new = materialize(new.join(tried, ["a", "b"], "left_anti"))
-        found = materialize(confirmed(nodes, new, percent))
+            new = materialize(new.join(tried, ["a", "b"], "left_anti"))
+            found, tried = materialize(confirmed(nodes, new, percent)), tried.unionByName(new)
         if not found.isEmpty():
             stars = components.filter("node <> component").select(F.col("node").alias("a"), F.col("component").alias("b"))
             components = materialize(connected_components(stars.unionByName(found)))
-        tried = tried.unionByName(new)
     return components
 
 
