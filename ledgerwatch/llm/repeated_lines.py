@@ -60,10 +60,9 @@ def _shortest_runs(lines: DataFrame, least_words: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id`` and ``lines``, the numbers from 0 of the lines to delete, for documents that have any."""
     line = F.posexplode(F.split("text", "\n", -1)).alias("line", "content")
-    words = F.size(F.split(F.trim("content"), r"\s+"))
     places = docs.filter(F.col("text").isNotNull()).select("doc_id", line).select(
         "doc_id", "line", F.xxhash64("content").alias("hash"), F.xxhash64(F.lit(1), "content").alias("other_hash"),
-        F.when(F.trim("content") == "", 0).otherwise(words).cast("long").alias("words"))
+        F.regexp_count("content", F.lit(r"\S+")).cast("long").alias("words"))
     lines = materialize(_repeated(places, ["hash", "other_hash"]))
     repeated, level, reaches, length = lines.select("doc_id", "line"), lines.drop("words"), None, 1
     runs = materialize(_shortest_runs(lines, least_words))
