@@ -240,3 +240,42 @@ def test_repeated_bytes_equal_brute_force(docs, empty):
         assert bytes(rows[doc]["kept"]) == bytes(b for i, b in enumerate(data) if i not in gone)
         assert rows[doc]["n_removed"] == len(gone) and rows[doc]["n_spans"] == sum(i - 1 not in gone for i in gone)
     assert repeated_bytes.remove_repeated_bytes(empty).count() == 0
+
+
+@pytest.mark.parametrize("copies,others,split", [(40, 0, 0), (41, 0, 1), (41, 20, 0)])
+def test_texts_that_all_have_a_copy_are_not_split(spark, copies, others, split):
+    rows = [(i, f"text {i % copies}") for i in range(2 * copies)] + [(1000 + i, f"other {i}") for i in range(others)]
+    found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), shards=8).collect()
+    sizes, places = [sum(r["shard"] == s for r in found) for s in range(8)], {}
+    for r in found:
+        places.setdefault(dict(rows)[r["doc_id"]], set()).add(r["shard"])
+    assert max(sizes) - min(sizes) <= 1 and sum(len(p) > 1 for p in places.values()) == split
+
+
+def test_white_space_is_no_word(spark):
+    line = "one two three four five six"
+    repeated = f"{line}\r\n{line} seven\t\r\n\t\n{line}\r\n"  # 19 words
+    docs = spark.createDataFrame([(i, f"start {i}\n{text}end {i}") for i, text in enumerate([repeated, repeated, repeated + "x\n", repeated + "x\n"])], "doc_id long, text string")
+    found = {r["doc_id"]: r["removed_lines"] for r in repeated_lines.delete_repeated_lines(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 5}
+
+
+def test_crowds_of_similar_documents_equal_all_pairs(spark, monkeypatch):
+    """Documents of one template, some more alike than the threshold and some less, compared in small tiles."""
+    for name, value in (("SMALL_GROUP", 1), ("CROWD_ROWS", 9), ("NEIGHBOURS", 1)):
+        monkeypatch.setattr(near_duplicates, name, value)
+    r, template, texts = random.Random(6), words(77, 240).split(), []
+    for i in range(70):
+        text = list(template)
+        for k in r.sample(range(20), r.randint(3, 6)):
+            text[12 * k] = f"own{i}x{k}"
+        texts.append(text)
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    component = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                component = [min(component[i], component[j]) if c in (component[i], component[j]) else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert 1 < len(set(component)) < 70
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(component))
