@@ -47,7 +47,7 @@ HASHES = 64
 ORDERS = 16
 KEY_HASHES = 8
 LEAST_PREFIX = 3
-NEIGHBOURS = 5
+NEIGHBOURS = 1
 FIRST_ORDERS = 2
 #: Signatures of linked documents agree in fewer places than expected by so many standard deviations once in a billion pairs.
 DEVIATIONS = 6
