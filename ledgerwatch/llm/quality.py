@@ -33,7 +33,6 @@ THRESHOLD = 0.3
 MAX_CACHED_WORDS = 500_000
 
 _TEXT_FEATURE = 0  # every text has it, also an empty one
-_SAME_WORD_TWICE = 1
 
 
 class Features:
@@ -46,13 +45,12 @@ class Features:
         """Table rows of a word and its character n-grams; the word's own row comes first."""
         framed = f"<{word}>"
         grams = [word, *(framed[i:i + n] for n in NGRAMS for i in range(len(framed) - n + 1))]
-        return np.array([zlib.crc32(g.encode("utf-8", "replace")) % (BUCKETS - 2) + 2 for g in grams], np.int64)
+        return np.array([zlib.crc32(g.encode("utf-8", "replace")) % (BUCKETS - 1) + 1 for g in grams], np.int64)
 
     @staticmethod
     def pairs(own_rows: np.ndarray) -> np.ndarray:
-        """Table rows of neighbouring words; a word repeated at once has one row for all words."""
-        a, b = own_rows[:-1], own_rows[1:]
-        return np.where(a == b, _SAME_WORD_TWICE, (a * 1_000_003 + b) % (BUCKETS - 2) + 2)
+        """Table rows of neighbouring words."""
+        return (own_rows[:-1] * 1_000_003 + own_rows[1:]) % (BUCKETS - 1) + 1
 
     def text(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Distinct table rows of a text and their shares of its average."""
