@@ -1,8 +1,8 @@
 """Removal of byte strings that occurred earlier in the corpus.
 
 Every byte of a text that lies in a string of 100 bytes which also starts
-earlier is removed. Sorting a suffix per byte would move many times the
-corpus, so the strings are narrowed down first, without losing any:
+earlier is removed. Sorting every suffix of the corpus would move many times its
+size, so passages that cannot repeat are left out first, without losing any:
 
 1. Of the 8-byte grams in a string, the one with the smallest hash is its
    anchor. Equal strings have their anchor at the same place, and the strings
@@ -10,29 +10,35 @@ corpus, so the strings are narrowed down first, without losing any:
    quarter of them in which the anchor lies. All strings of a unit share a core of
    over 70 bytes. Only units whose core occurs twice go on.
 2. Units with equal bytes are repeated as a whole: all but the first are removed.
-3. First units that share their core with a different first unit are compared
-   string by string.
+3. The suffixes of first units that share their core are sorted with a difference
+   cover. Neighbours in that order with 100 equal bytes are copies.
 
-Strings are compared by 64-bit hashes. All grouping is by hash or by document.
+Hashes only decide which passages meet; copies are found by comparing bytes.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tokens import slices
-from ledgerwatch.session import scratch_path
+from ledgerwatch.operators.joins import keep_keys
+from ledgerwatch.session import materialize, scratch_path
 from ledgerwatch.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 8
 PARTS = 4
+BUCKET_BYTES = 16 << 20  #: text per group of cores
+BUCKET_UNITS = 50_000
+CHUNK_UNITS = 1 << 20  #: cores, and below bytes of passages, that a task holds at once
+CHUNK_BYTES = 64 << 20
+SORTED_BYTES = 1_000_000  #: passages whose suffixes are sorted at once
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -95,61 +101,220 @@ def _arrow_rows(columns, types: list[pa.DataType], names: list[str]) -> pa.Recor
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _earlier_copies(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``first`` and ``last``: starts of strings that also start earlier."""
+class _Cores:
+    """Places of cores, packed in columns of bytes that compress well."""
+
+    ROW = 20  # bytes: core, document, unit
+
+    @classmethod
+    def pack(cls, *columns: np.ndarray) -> bytes:
+        planes = [c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns]
+        return pa.compress(b"".join(planes), "zstd", asbytes=True)
+
+    @classmethod
+    def unpack(cls, count: int, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        planes = np.frombuffer(pa.decompress(data, cls.ROW * count, "zstd", asbytes=True), np.uint8).reshape(cls.ROW, count)
+        core, doc, unit = (np.ascontiguousarray(planes[a:b].T) for a, b in ((0, 8), (8, 16), (16, 20)))
+        return core.view(np.uint64).ravel(), doc.view(np.int64).ravel(), unit.view(np.int32).ravel()
+
+
+def _repeated_units(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id`` and ``wanted``, the numbers of its units whose core occurs more than once in the corpus."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each bucket gets a core once from here. Places of cores that already repeat here go to buckets below 0."""
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def packed() -> pa.RecordBatch:
+            core, doc, unit = map(np.concatenate, zip(*found))
+            found.clear()
+            order = np.argsort(core)
+            core, doc, unit = core[order], doc[order], unit[order]
+            new = np.concatenate([[True], core[1:] != core[:-1]])
+            again = ~(new & np.concatenate([new[1:], [True]]))
+            rows = [(-1 - int(core[0] % np.uint64(buckets)), int(again.sum()), _Cores.pack(core[again], doc[again], unit[again]))] if again.any() else []
+            core, doc, unit = core[new], doc[new], unit[new]
+            bucket = (core % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                rows.append((int(bucket[part[0]]), len(part), _Cores.pack(core[part], doc[part], unit[part])))
+            return _arrow_rows(zip(*rows), [pa.int64(), pa.int64(), pa.binary()], ["bucket", "count", "data"])
+
+        waiting = 0
         for batch in (part for whole in batches for part in slices(whole, 200)):
-            found = [units(t, length)[2] for t in batch.column(1).to_pylist()]
-            sizes = [len(f) for f in found]
-            yield _arrow_rows(
-                [np.repeat(batch.column(0).to_numpy(zero_copy_only=False), sizes), np.concatenate([np.arange(n) for n in sizes]), np.concatenate(found)],
-                [pa.int64(), pa.int32(), pa.int64()], ["doc_id", "unit", "core"])
+            for doc, text in zip(*[c.to_pylist() for c in batch.columns]):
+                core = units(text, length)[2]
+                if len(core):
+                    # 48 bits are enough here; a chance match only costs a comparison.
+                    found.append((core.view(np.uint64) >> np.uint64(16), np.full(len(core), doc, np.int64), np.arange(len(core), dtype=np.int32)))
+                    waiting += len(core)
+                if waiting >= CHUNK_UNITS:
+                    yield packed()
+                    waiting = 0
+        if found:
+            yield packed()
+
+    def repeated(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        core, doc, unit = map(np.concatenate, zip(*[_Cores.unpack(*row) for row in zip(*[table[c].to_pylist() for c in ("count", "data")])]))
+        if key[0].as_py() >= 0:
+            order = np.argsort(core)
+            same = core[order][1:] == core[order][:-1]
+            again = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+            doc, unit = doc[again], unit[again]
+        return pa.table({"doc_id": doc, "unit": unit})
+
+    return docs.mapInArrow(cores, "bucket long, count long, data binary").groupBy("bucket").applyInArrow(
+        repeated, "doc_id long, unit int").groupBy("doc_id").agg(F.collect_list("unit").alias("wanted"))
+
+
+UNIT = "doc_id long, first int, last int, core long, content binary"
+
+
+class _Firsts:
+    """The first place of each content seen; the others are copies."""
+
+    def __init__(self) -> None:
+        self._first: dict[bytes, tuple[int, int, int, int]] = {}
+        self._copies: list[tuple[int, int, int]] = []
+        self.size = 0
+
+    def add(self, content: bytes, place: tuple[int, int, int, int]) -> None:
+        """``place`` is (document, first start, last start, core)."""
+        known = self._first.setdefault(content, place)
+        if known is place:
+            self.size += len(content)
+            return
+        if place < known:
+            self._first[content], place = place, known
+        self._copies.append(place[:3])
+        self.size += 16
+
+    def rows(self) -> pa.RecordBatch:
+        """All places, in the layout of ``UNIT``; copies have no core and content. Starts anew."""
+        rows = [(*place, content) for content, place in self._first.items()] + [(*place, None, None) for place in self._copies]
+        self.__init__()
+        return _arrow_rows(zip(*rows) if rows else [()] * 5, [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()],
+                           ["doc_id", "first", "last", "core", "content"])
+
+
+def suffix_order(symbols: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes of ``symbols`` (from 1, below 2 ** 21, and fewer than that) in ascending order.
+
+    Suffixes that start at places 1 and 2 of every three are named by their first three
+    symbols, and sorted by the order of the string of names if names repeat. The
+    others follow from those, and both orders are merged.
+    """
+    n = len(symbols)
+    if n < 3:
+        return np.array(sorted(range(n), key=lambda i: symbols[i:].tolist()), np.int64)
+    s = np.concatenate([symbols, np.zeros(4, np.int64)])
+    # One more suffix, an empty one, keeps both halves of the names apart where the first half would end without a 0.
+    sample = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
+    names = np.unique(s[sample] << 42 | s[sample + 1] << 21 | s[sample + 2], return_inverse=True)[1].astype(np.int64) + 1
+    by_name = np.argsort(names) if names.max() == len(names) else suffix_order(names)
+    rank = np.zeros(n + 4, np.int64)
+    sample = sample[by_name]
+    rank[sample] = np.arange(1, len(sample) + 1)
+    sample = sample[sample < n]
+    rest = np.arange(0, n, 3)
+    rest = rest[np.argsort(s[rest] << 21 | rank[rest + 1])]
+    one, two = sample[sample % 3 == 1], sample[sample % 3 == 2]
+    before = np.searchsorted(s[one] << 21 | rank[one + 1], s[rest] << 21 | rank[rest + 1])
+    before += np.searchsorted(s[two] << 42 | s[two + 1] << 21 | rank[two + 2], s[rest] << 42 | s[rest + 1] << 21 | rank[rest + 2])
+    order, free = np.empty(n, np.int64), np.ones(n, bool)
+    at = before + np.arange(len(rest))
+    order[at], free[at] = rest, False
+    order[free] = sample
+    return order
+
+
+def copied_strings(contents: list[bytes], docs: np.ndarray, firsts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Document and start of every ``length``-byte string in ``contents`` that has an earlier equal one there."""
+    sizes = np.array([len(c) + 1 for c in contents])
+    text = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8)
+    starts = np.cumsum(sizes) - sizes
+    symbols = text.astype(np.int64) + 2
+    symbols[starts + sizes - 1] = 1
+    order = suffix_order(symbols)
+    owner = np.repeat(np.arange(len(contents)), sizes)
+    order = order[order + length < (starts + sizes)[owner[order]]]
+    windows = np.lib.stride_tricks.sliding_window_view(text, length)
+    same = np.zeros(len(order), bool)
+    for k in range(1, len(order), 50_000):
+        here = order[k:k + 50_000]
+        same[k:k + 50_000] = (windows[here] == windows[order[k - 1:k - 1 + len(here)]]).all(axis=1)
+    group = np.cumsum(~same)
+    doc, first = docs[owner[order]], firsts[owner[order]] + order - starts[owner[order]]
+    by_place = np.lexsort((first, doc, group))
+    later = by_place[1:][group[by_place][1:] == group[by_place][:-1]]
+    return doc[later], first[later]
+
 
-    # A few bits of the core are enough here; a chance match only costs a comparison.
-    found = docs.mapInArrow(cores, "doc_id long, unit int, core long").select("doc_id", "unit", F.shiftright("core", 24).alias("core"))
-    twice = found.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core")
-    wanted = found.join(twice, "core").groupBy("doc_id").agg(F.collect_list("unit").alias("wanted"))
+def _earlier_copies(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``first`` and ``last``: starts of strings that also start earlier."""
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Firsts()
         for batch in (part for whole in batches for part in slices(whole, 100)):
-            rows = []
             for doc, text, chosen in zip(*[c.to_pylist() for c in batch.columns]):
-                first, last, core = units(text, length)
-                for k in sorted(chosen):
-                    a, b = int(first[k]), int(last[k])
-                    content = text[a:b + length]
-                    rows.append((doc, a, b, int(core[k]), int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little", signed=True), content))
-            yield _arrow_rows(zip(*rows) if rows else [()] * 6, [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()],
-                              ["doc_id", "first", "last", "core", "hash", "content"])
-
-    path = scratch_path(docs.sparkSession, "repeated-bytes")
-    docs.join(wanted, "doc_id").mapInArrow(
-        contents, "doc_id long, first int, last int, core long, hash long, content binary").write.option("compression", "zstd").parquet(path)
-    unit = docs.sparkSession.read.parquet(path)
-    place = F.struct("doc_id", "first")
-    originals = unit.groupBy("hash", "core").agg(F.min(place).alias("original"))
-    whole = unit.select("doc_id", "first", "last", "hash", "core").join(originals, ["hash", "core"]).filter(place > F.col("original")).select("doc_id", "first", "last")
-
-    shared = originals.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core")
-    open_units = originals.join(shared, "core").select("hash", "core", "original.*")
+                chosen = np.unique(chosen)
+                first, last, core = (c[chosen].tolist() for c in units(text, length))
+                for a, b, c in zip(first, last, core):
+                    seen.add(text[a:b + length], (doc, a, b, c))
+                if seen.size > CHUNK_BYTES:
+                    yield seen.rows()
+        yield seen.rows()
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = _Firsts()
         for batch in (part for whole in batches for part in slices(whole, 2000)):
-            found = [Hashes(c).every(length).view(np.int64) for c in batch.column(2).to_pylist()]
-            sizes = [len(f) for f in found]
-            first = np.repeat(batch.column(1).to_numpy(), sizes) + np.concatenate([np.arange(n) for n in sizes])
-            yield _arrow_rows([np.repeat(batch.column(0).to_numpy(), sizes), first, np.concatenate(found)],
-                              [pa.int64(), pa.int32(), pa.int64()], ["doc_id", "first", "string"])
-
-    string = unit.select("doc_id", "first", "content").join(open_units.select("doc_id", "first"), ["doc_id", "first"]).select(
-        "doc_id", "first", "content").mapInArrow(strings, "doc_id long, first int, string long")
-    path = scratch_path(docs.sparkSession, "repeated-strings")
-    string.write.option("compression", "zstd").parquet(path)
-    string = docs.sparkSession.read.parquet(path)
-    earliest = string.groupBy("string").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("original")).filter("n > 1").select("string", "original")
-    single = string.join(earliest, "string").filter(place > F.col("original")).select("doc_id", "first", F.col("first").alias("last"))
-    return whole.unionByName(single)
+            for doc, first, core, content in zip(*[batch[c].to_pylist() for c in ("doc_id", "first", "core", "content")]):
+                for k, string in enumerate(Hashes(content).every(length).view(np.int64).tolist()):
+                    seen.add(content[k:k + length], (doc, first + k, first + k, string))
+            if seen.size > CHUNK_BYTES:
+                yield seen.rows()
+        yield seen.rows()
+
+    def compare(table: pa.Table) -> pa.Table:
+        """Copies among the units of one bucket, a few million bytes of them at a time."""
+        seen, found = _Firsts(), [table.filter(pc.is_null(table["content"])).select(["doc_id", "first", "last"])]
+        table = table.filter(pc.is_valid(table["content"]))
+        for batch in table.to_batches():
+            for doc, first, last, core, content in zip(*[batch[c].to_pylist() for c in ("doc_id", "first", "last", "core", "content")]):
+                seen.add(content, (doc, first, last, core))
+        table = pa.Table.from_batches([seen.rows()])
+        found.append(table.filter(pc.is_null(table["content"])).select(["doc_id", "first", "last"]))
+        table = table.filter(pc.is_valid(table["content"])).sort_by("core")
+        core = table["core"].to_numpy()
+        same = core[1:] == core[:-1]
+        table = table.filter(pa.array(np.concatenate([same, [False]])[:len(core)] | np.concatenate([[False], same])[:len(core)]))
+        core, ends = table["core"].to_numpy(), np.cumsum(pc.binary_length(table["content"]).to_numpy() + 1)
+        cuts = np.append(np.flatnonzero(core[1:] != core[:-1]) + 1, len(core))  # where a core's units end
+        start = 0
+        while start < len(core):
+            most = np.searchsorted(ends, (ends[start - 1] if start else 0) + SORTED_BYTES)
+            k = np.searchsorted(cuts, most, side="right") - 1
+            end = int(cuts[k]) if k >= 0 and cuts[k] > start else int(cuts[np.searchsorted(cuts, start, side="right")])
+            part = table.slice(start, end - start)
+            doc, first = copied_strings(part["content"].to_pylist(), part["doc_id"].to_numpy(), part["first"].to_numpy(), length)
+            found.append(pa.table({"doc_id": doc, "first": first.astype(np.int32), "last": first.astype(np.int32)}))
+            start = end
+        return pa.concat_tables(found)
+
+    path = scratch_path(docs.sparkSession, "repeated-bytes")
+    docs.join(_repeated_units(docs, length), "doc_id").mapInArrow(contents, UNIT).write.option("compression", "zstd").parquet(path)
+    unit = docs.sparkSession.read.parquet(path)
+    first = unit.filter(F.col("content").isNotNull())
+    met = first.groupBy("core").agg(F.count(F.lit(1)).alias("n"))
+    # Units of a crowded core are cut into single strings, which meet by their own hash, so no task gets all of them.
+    crowded = materialize(met.filter(F.col("n") > SORTED_BYTES // (2 * length)).select("core"))
+    cut = keep_keys(first, crowded, ["core"], "left_semi").mapInArrow(strings, UNIT)
+    buckets = 1 + first.count() // BUCKET_UNITS
+    copies = keep_keys(first, crowded, ["core"], "left_anti").unionByName(cut).groupBy(
+        F.pmod(F.xxhash64(F.coalesce("core", "doc_id")), F.lit(buckets)).alias("bucket")).applyInArrow(compare, "doc_id long, first int, last int")
+    return unit.filter(F.col("content").isNull()).select("doc_id", "first", "last").unionByName(copies)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:

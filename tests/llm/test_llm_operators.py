@@ -228,7 +228,10 @@ def test_repeated_runs_count_the_words_of_all_their_lines(spark):
     assert expected[1].count("\n") == 1 and expected[11].count("\n") == 4
 
 
-def test_repeated_bytes_equal_brute_force(docs, empty):
+@pytest.mark.parametrize("sorted_at_once", [1_000_000, 400])
+def test_repeated_bytes_equal_brute_force(docs, empty, monkeypatch, sorted_at_once):
+    """With few bytes sorted at once, passages with more than two different surroundings are compared string by string."""
+    monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", sorted_at_once)
     rows, seen = {r["doc_id"]: r for r in repeated_bytes.remove_repeated_bytes(docs).collect()}, set()
     for doc, text in sorted(texts_by_id().items()):
         data = text.encode()
@@ -242,6 +245,14 @@ def test_repeated_bytes_equal_brute_force(docs, empty):
     assert repeated_bytes.remove_repeated_bytes(empty).count() == 0
 
 
+def test_suffix_order_equals_plain_sort():
+    random_ = np.random.default_rng(4)
+    for size in [*range(30), 200, 201, 202]:
+        for symbols in (2, 3, 200):
+            text = random_.integers(1, symbols + 1, size)
+            assert repeated_bytes.suffix_order(text).tolist() == sorted(range(size), key=lambda i: text[i:].tolist())
+
+
 @pytest.mark.parametrize("copies,others,split", [(40, 0, 0), (41, 0, 1), (41, 20, 0)])
 def test_texts_that_all_have_a_copy_are_not_split(spark, copies, others, split):
     rows = [(i, f"text {i % copies}") for i in range(2 * copies)] + [(1000 + i, f"other {i}") for i in range(others)]
