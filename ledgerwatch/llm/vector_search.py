@@ -8,7 +8,9 @@ still change a score. Once that proves that few rows can be among a query's
 best, it stops and scores exactly those rows. The index drops nothing, so
 the result is that of a full comparison.
 
-Queries are packed in blocks too and meet every index block once.
+Queries are packed in blocks too. A task takes one part of the index past a
+group of queries, block by block, and keeps only each query's best rows. Their
+scores also let later blocks stop sooner.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ NEIGHBOURS = 5
 QUERY_EVERY = 50
 BLOCK_ROWS = 4096
 QUERY_BLOCK_ROWS = 1024
+#: Query blocks that one task holds, about.
+QUERY_BLOCKS_PER_TASK = 32
+#: Parts of the index. Each leaves at most the wanted number of rows for a query.
+INDEX_PARTS = 64
 #: A search stops once a query has at most this many possible members per neighbour asked for.
 POSSIBLE_PER_NEIGHBOUR = 8
 
@@ -61,9 +67,9 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(pack, BLOCK).withColumn("block", F.monotonically_increasing_id())
 
 
-def _matrix(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(row[prefix + "ids"], "<i8")
-    return ids, np.frombuffer(row[prefix + "values"], "<i8").reshape(len(ids), row[prefix + "width"])
+def _matrix(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(row["ids"], "<i8")
+    return ids, np.frombuffer(row["values"], "<i8").reshape(len(ids), row["width"])
 
 
 class ImpactIndex:
@@ -79,8 +85,11 @@ class ImpactIndex:
             now = impact == level
             self.segments.append((np.where(now, values, 0).astype(np.float64), np.where(impact < level, size, 0).max(axis=0)))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int) -> list[tuple[int, int, int]]:
-        """(query, vector, score) of each query's ``count`` best rows here, ties to the smaller id."""
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, count: int, reached: np.ndarray) -> list[tuple[int, int, int]]:
+        """(row of ``queries``, vector, score) of each query's ``count`` best rows here, ties to the smaller id.
+
+        Rows that score less than the query's ``reached`` may be left out.
+        """
         width = min(queries.shape[1], self.values.shape[1])
         weights = queries[:, :width].astype(np.float64)
         scores = np.zeros((len(queries), len(self.ids)))
@@ -94,9 +103,10 @@ class ImpactIndex:
             part = np.where(own[open_rows], -np.inf, scores[open_rows])
             last = np.partition(part, len(self.ids) - keep, axis=1)[:, len(self.ids) - keep]
             # A row stays possible if its highest score reaches the lowest that the best rows so far can end with.
-            reach = part + 2 * rest[:, None] >= (last - 1e-9 * np.abs(np.where(np.isfinite(last), last, 0)))[:, None]
+            least = np.maximum(last - rest, reached[open_rows])
+            reach = part + rest[:, None] >= (least - 1e-9 * np.abs(np.where(np.isfinite(least), least, 0)))[:, None]
             done = (reach.sum(axis=1) <= POSSIBLE_PER_NEIGHBOUR * count) | (k + 1 >= len(self.segments))
-            for at in np.flatnonzero(done):
+            for at in np.flatnonzero(done & reach.any(axis=1)):
                 possible[int(open_rows[at])] = np.flatnonzero(reach[at])
             open_rows = open_rows[~done]
             if not len(open_rows):
@@ -106,10 +116,33 @@ class ImpactIndex:
             rows = rows[~own[at, rows]]
             exact = self.values[rows, :width] @ queries[at, :width]
             for i in np.lexsort((self.ids[rows], -exact))[:count]:
-                found.append((int(query_ids[at]), int(self.ids[rows[i]]), int(exact[i])))
+                found.append((at, int(self.ids[rows[i]]), int(exact[i])))
         return found
 
 
+class QueryBlock:
+    """Queries and the best rows that they met so far."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray, count: int):
+        self.ids, self.values, self.count = ids, values, count
+        self._best: list[list[tuple[int, int]]] = [[] for _ in ids]  # (negative score, vector)
+        self._reached = np.full(len(ids), -np.inf)
+
+    def meet(self, index: ImpactIndex) -> None:
+        changed = set()
+        for at, vector, score in index.search(self.ids, self.values, self.count, self._reached):
+            self._best[at].append((-score, vector))
+            changed.add(at)
+        for at in changed:
+            best = self._best[at] = sorted(self._best[at])[:self.count]
+            if len(best) == self.count:
+                self._reached[at] = -best[-1][0]
+
+    def rows(self) -> pa.RecordBatch:
+        found = [(int(q), vector, -score) for q, best in zip(self.ids, self._best) for score, vector in best]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ()))], ["query_id", "vec_id", "score"])
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """The ``count`` rows of ``vectors`` with the highest integer inner product for each row of ``queries``.
 
@@ -120,20 +153,33 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBO
     compared as if zeros followed the shorter. Scores are exact as 64-bit integers.
     """
     index = materialize(_blocks(vectors, BLOCK_ROWS))
-    asked = _blocks(queries, QUERY_BLOCK_ROWS).select(*[F.col(c).alias(f"query_{c}") for c in ("ids", "width", "values")])
-    # Every query block goes to every index block; the list of block numbers has one entry per BLOCK_ROWS rows.
-    numbers = [r[0] for r in index.select("block").collect()]
-    asked = asked.withColumn("block", F.explode(F.array(*[F.lit(n) for n in numbers]).cast("array<long>")))
+    asked = materialize(_blocks(queries, QUERY_BLOCK_ROWS))
+    parts = max(1, min(INDEX_PARTS, index.count()))
+    groups = 1 + asked.count() // QUERY_BLOCKS_PER_TASK
+    one_of = lambda n: F.pmod(F.xxhash64("block"), F.lit(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+    pairs = asked.withColumn("indexed", F.lit(False)).withColumn("group", one_of(groups)).withColumn("part", every(parts)).unionByName(
+        index.withColumn("indexed", F.lit(True)).withColumn("group", every(groups)).withColumn("part", one_of(parts)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each pair of a group and a part come the queries, then the index blocks."""
+        pair, waiting = None, []
         for batch in batches:
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
-                found = ImpactIndex(*_matrix(row)).search(*_matrix(row, "query_"), count)
-                columns = zip(*found) if found else ((), (), ())
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
-
-    found = asked.join(index, "block").mapInArrow(search, "query_id long, vec_id long, score long")
+                if pair != (row["group"], row["part"]):
+                    yield from (block.rows() for block in waiting)
+                    pair, waiting = (row["group"], row["part"]), []
+                if not row["indexed"]:
+                    waiting.append(QueryBlock(*_matrix(row), count))
+                elif waiting:
+                    block = ImpactIndex(*_matrix(row))
+                    for asking in waiting:
+                        asking.meet(block)
+        yield from (block.rows() for block in waiting)
+
+    found = pairs.repartition(groups * parts, "group", "part").sortWithinPartitions("group", "part", "indexed").mapInArrow(
+        search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

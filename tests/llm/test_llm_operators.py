@@ -134,7 +134,11 @@ def test_quality_learns_and_scores_held_out_rows(spark):
     assert quality.Scorer(quality.train([], [])).score("any text") == 0.5
 
 
-def test_vector_search_equals_a_full_comparison(spark):
+@pytest.mark.parametrize("small_blocks", [False, True])
+def test_vector_search_equals_a_full_comparison(spark, monkeypatch, small_blocks):
+    if small_blocks:
+        for name, value in {"BLOCK_ROWS": 16, "QUERY_BLOCK_ROWS": 4, "QUERY_BLOCKS_PER_TASK": 3, "INDEX_PARTS": 3}.items():
+            monkeypatch.setattr(vector_search, name, value)
     random_ = np.random.default_rng(2)
     vectors = [(i, random_.normal(0, 0.3, 8).tolist()) for i in range(300)] + [(i, [0.5] * 8) for i in range(300, 340)]
     odd = [(900, None), (901, [None] * 8), (902, [float("nan")] * 8), (903, [float("inf")] * 8)]
@@ -146,6 +150,7 @@ def test_vector_search_equals_a_full_comparison(spark):
         best = sorted((-int(values[q] @ v), i) for i, v in values.items() if i != q)[:5]
         expected += [(q, k + 1, i, -score) for k, (score, i) in enumerate(best)]
     assert sorted(map(tuple, found)) == expected
+    assert vector_search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
 def test_near_duplicates_equal_all_pairs(docs, empty):
