@@ -35,7 +35,7 @@ LENGTH = 100
 GRAM = 8
 PARTS = 4
 BUCKET_BYTES = 16 << 20  #: text per group of cores
-BUCKET_UNITS = 50_000
+BUCKET_UNITS = 200_000  #: passages per group
 CHUNK_UNITS = 1 << 20  #: cores, and below bytes of passages, that a task holds at once
 CHUNK_BYTES = 64 << 20
 SORTED_BYTES = 1_000_000  #: passages whose suffixes are sorted at once
@@ -277,8 +277,34 @@ def _earlier_copies(docs: DataFrame, length: int) -> DataFrame:
                 yield seen.rows()
         yield seen.rows()
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Many units of a bucket in one row, as texts compress badly one by one."""
+        waiting: list[pa.RecordBatch] = []
+
+        def rows() -> pa.RecordBatch:
+            table = pa.Table.from_batches(waiting).sort_by([("bucket", "ascending"), ("core", "ascending")])
+            waiting.clear()
+            bucket, table = table["bucket"].to_numpy(), table.drop_columns("bucket")
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+            parts = []
+            for start, end in zip(starts, [*starts[1:], len(bucket)]):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_table(table.slice(start, end - start).combine_chunks())
+                parts.append(sink.getvalue().to_pybytes())
+            return _arrow_rows([bucket[starts], parts], [pa.int64(), pa.binary()], ["bucket", "units"])
+
+        for batch in batches:
+            if batch.num_rows:
+                waiting.append(batch)
+            if sum(b.nbytes for b in waiting) > CHUNK_BYTES:
+                yield rows()
+        if waiting:
+            yield rows()
+
     def compare(table: pa.Table) -> pa.Table:
-        """Copies among the units of one bucket, a few million bytes of them at a time."""
+        """Copies among the units of one bucket, a million bytes of them at a time."""
+        table = pa.concat_tables([pa.ipc.open_stream(part).read_all() for part in table["units"].to_pylist()])
         seen, found = _Firsts(), [table.filter(pc.is_null(table["content"])).select(["doc_id", "first", "last"])]
         table = table.filter(pc.is_valid(table["content"]))
         for batch in table.to_batches():
@@ -307,13 +333,13 @@ def _earlier_copies(docs: DataFrame, length: int) -> DataFrame:
     docs.join(_repeated_units(docs, length), "doc_id").mapInArrow(contents, UNIT).write.option("compression", "zstd").parquet(path)
     unit = docs.sparkSession.read.parquet(path)
     first = unit.filter(F.col("content").isNotNull())
-    met = first.groupBy("core").agg(F.count(F.lit(1)).alias("n"))
     # Units of a crowded core are cut into single strings, which meet by their own hash, so no task gets all of them.
-    crowded = materialize(met.filter(F.col("n") > SORTED_BYTES // (2 * length)).select("core"))
+    crowded = materialize(first.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > SORTED_BYTES // (2 * length)).select("core"))
     cut = keep_keys(first, crowded, ["core"], "left_semi").mapInArrow(strings, UNIT)
     buckets = 1 + first.count() // BUCKET_UNITS
-    copies = keep_keys(first, crowded, ["core"], "left_anti").unionByName(cut).groupBy(
-        F.pmod(F.xxhash64(F.coalesce("core", "doc_id")), F.lit(buckets)).alias("bucket")).applyInArrow(compare, "doc_id long, first int, last int")
+    met = keep_keys(first, crowded, ["core"], "left_anti").unionByName(cut).withColumn(
+        "bucket", F.pmod(F.xxhash64(F.coalesce("core", "doc_id")), F.lit(buckets)))
+    copies = met.mapInArrow(packed, "bucket long, units binary").groupBy("bucket").applyInArrow(compare, "doc_id long, first int, last int")
     return unit.filter(F.col("content").isNull()).select("doc_id", "first", "last").unionByName(copies)
 
 
