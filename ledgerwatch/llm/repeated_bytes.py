@@ -35,9 +35,10 @@ LENGTH = 100
 GRAM = 8
 PARTS = 4
 BUCKET_BYTES = 16 << 20  #: text per group of cores
-BUCKET_UNITS = 200_000  #: passages per group
+BUCKET_UNITS = 100_000  #: passages per group
 CHUNK_UNITS = 1 << 20  #: cores, and below bytes of passages, that a task holds at once
 CHUNK_BYTES = 64 << 20
+PACKED_BYTES = 32 << 20
 SORTED_BYTES = 1_000_000  #: passages whose suffixes are sorted at once
 
 _BASE = 0x9E3779B97F4A7C15
@@ -297,7 +298,7 @@ def _earlier_copies(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 waiting.append(batch)
-            if sum(b.nbytes for b in waiting) > CHUNK_BYTES:
+            if sum(b.nbytes for b in waiting) > PACKED_BYTES:
                 yield rows()
         if waiting:
             yield rows()
