@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
         encoder = piece_encoder(definition)
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 ids, start = ids + end, 0
                 for piece, length in enumerate(cut_lengths(len(ids) // 4, capacity)):
                     crc = zlib.crc32(ids[4 * start:4 * (start + length)])

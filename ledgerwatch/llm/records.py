@@ -92,7 +92,7 @@ def write_token_records(docs: DataFrame, path: str, definition: str, end_id: int
         with store.open_output_stream(f"{folder}/{name}") as out:
             for batch in (part for whole in batches for part in slices(whole)):
                 rows = []
-                for doc_id, raw in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                for doc_id, raw in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                     ids = np.frombuffer(raw + end, "<u4")
                     if id_bytes < 4 and ids.max() >> (8 * id_bytes):
                         raise ValueError(f"token id {ids.max()} needs more than {id_bytes} bytes")

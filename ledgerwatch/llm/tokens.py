@@ -2,9 +2,10 @@
 
 A byte-level BPE tokenizer never merges across a space that follows a
 non-space character, so a text can be cut there and each piece encoded alone.
-Natural text repeats its pieces, so each worker keeps the ids of the pieces it
-has seen and asks the tokenizers library only for new ones, many in one call.
-The ids equal those of encoding the whole text.
+Natural text repeats its pieces, so Arrow lists the distinct ones of a batch,
+each worker keeps the ids of the pieces it has seen, and only new ones go to
+the tokenizers library, many in one call. The ids equal those of encoding the
+whole text.
 """
 
 from __future__ import annotations
@@ -14,11 +15,15 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MAX_CACHED_PIECES = 1_000_000
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-_MARKS = ",.;:?!"
+#: White space before a space, where a text must not be cut.
+_SPACE_AFTER_SPACE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}] "
 _CUT = re.compile(r"(?<=\S) ")
+#: How a byte-level vocabulary writes a space.
+_SPACE = "\u0120"
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -42,54 +47,53 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        special = [(t.content, i) for i, t in self._tokenizer.get_added_tokens_decoder().items()
-                   if t.special and not (t.lstrip or t.rstrip or t.single_word or t.normalized)]
-        # Such a token splits the text around it, so it can separate pieces in one call.
-        self._separator, self._separator_id = special[0] if special else (None, None)
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._starts_with_space = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._starts_with_space[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._after_space: dict[str, bytes] = {}
-        self._marks = {m: self._ids(m).tobytes() for m in _MARKS}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
         """Add the ids of each piece, a space in front of it, to the cache."""
-        cache, whole, marked = self._after_space, set(), []
-        for p in pieces:
-            # A mark after a letter is a token group of its own, so words with and without it share their ids.
-            if len(p) > 1 and p[-1] in _MARKS and p[-2] < "\u0250" and p[-2].isalpha():
-                marked.append(p)
-                p = p[:-1]
-                if p in cache:
-                    continue
-            whole.add(p)
-        plain = [p for p in whole if self._separator is None or self._separator in p]
-        joined = [p for p in whole if self._separator is not None and self._separator not in p]
+        joined = [p for p in pieces if p and " " not in p and p == p.strip()]
         if joined:
-            text = self._separator.join([" " + p for p in joined])
-            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == self._separator_id)
-            raw, start = ids.tobytes(), 0
-            for piece, end in zip(joined, [*ends.tolist(), len(ids)], strict=True):
-                cache[piece] = raw[4 * start:4 * end]
-                start = end + 1
-        for p in plain:
-            cache[p] = self._ids(" " + p).tobytes()
-        for p in marked:
-            cache[p] = cache[p[:-1]] + self._marks[p[-1]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+            # Every piece brings one space, so the tokens that start with one show where the pieces start.
+            ids = self._ids([" " + " ".join(joined)])[0]
+            starts = (4 * np.flatnonzero(self._starts_with_space[ids])).tolist()
+            if len(starts) == len(joined):
+                raw = ids.tobytes()
+                self._after_space.update(zip(joined, [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)])]))
+        rest = [p for p in pieces if p not in self._after_space]
+        self._after_space.update(zip(rest, [ids.tobytes() for ids in self._ids([" " + p for p in rest])]))
+
+    def _encode_pieces(self, texts: pa.Array) -> list[bytes]:
+        """The ids of texts that are given as lists of one or more pieces."""
+        starts = texts.offsets.to_numpy() - texts.offsets[0].as_py()
+        pieces = texts.flatten()
+        firsts = self._ids(pieces.take(pa.array(starts[:-1])).to_pylist())
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self._after_space.get, distinct))
+        if None in known:
+            self._learn([p for p, ids in zip(distinct, known) if ids is None])
+            known = [self._after_space[p] if ids is None else ids for p, ids in zip(distinct, known)]
+        ids = pa.array(known, pa.large_binary()).take(coded.indices)
+        # The ids of all pieces now stand in one buffer, in the order of the texts.
+        ends, raw = np.frombuffer(ids.buffers()[1], "<i8"), memoryview(ids.buffers()[2] or b"")
+        return [first.tobytes() + raw[a:b] for first, a, b in zip(firsts, ends[starts[:-1] + 1].tolist(), ends[starts[1:]].tolist())]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each text; a missing text counts as empty."""
         if len(self._after_space) > MAX_CACHED_PIECES:
             self._after_space.clear()
-        cut = []
-        for text in texts:
-            text = " " + text if text else ""
-            # The added space is cut off again below unless the text starts with white space.
-            cut.append(_CUT.split(text[1:]) if _SPACE_AFTER_SPACE.search(text) else text[1:].split(" "))
-        self._learn(list(set().union(*[p[1:] for p in cut]).difference(self._after_space)))
-        get = self._after_space.__getitem__
-        return [(self._ids(p[0]).tobytes() if p[0] else b"") + b"".join(map(get, p[1:])) for p in cut]
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        spaced = pc.match_substring_regex(texts, _SPACE_AFTER_SPACE)
+        cut = pa.array([_CUT.split(t) for t in texts.filter(spaced).to_pylist()], pa.list_(pa.string()))
+        plain = iter(self._encode_pieces(pc.split_pattern(texts.filter(pc.invert(spaced)), " ")))
+        rare = iter(self._encode_pieces(cut))
+        return [next(rare if s else plain) for s in spaced.to_pylist()]
 
 
 @lru_cache(maxsize=2)
