@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerwatch.operators import report
 from ledgerwatch.operators.joins import keep_keys, lookup_join, null_safe_join
-from ledgerwatch.operators.rules import classify
+from ledgerwatch.operators.rules import classify, flagged
 from ledgerwatch.operators.scoring import GROUP, account_group, drop_invalid_amounts, zscore
 from ledgerwatch.session import materialize, scratch_path
 from ledgerwatch.sources.tables import TXN_COLUMNS, table_path
@@ -52,7 +52,7 @@ def _row_schema(spark: SparkSession, source: str) -> T.StructType:
 def _score(rows: DataFrame, moments: DataFrame, ddof: int) -> DataFrame:
     """Flat lenient anomalies of ``rows`` (keyed by account) with these moments."""
     stats = moments.select(GROUP, "n", "mean", S.deviation(F.col("n"), F.col("m2"), ddof).alias("stddev"))
-    scored = lookup_join(rows.select(*FLAT_COLUMNS[:-2], GROUP), stats, [GROUP]).withColumn("zscore", zscore())
+    scored = lookup_join(rows.select(*FLAT_COLUMNS[:-2], GROUP), stats, [GROUP], keep=flagged(zscore()), tested=["amount"]).withColumn("zscore", zscore())
     return classify(scored, style="absolute").select(*FLAT_COLUMNS, GROUP)
 
 
@@ -85,9 +85,10 @@ def start_lenient_detection(spark: SparkSession, source: str, state_dir: str,
         touched = materialize(mine.select(GROUP, "part").distinct())
         parts = [r[0] for r in touched.select("part").distinct().collect()]
         keys = touched.select(GROUP)
-        their_rows = keep_keys(all_rows.filter(F.col("part").isin(parts) & (F.col("batch") <= batch_id)), keys, [GROUP])
+        # Rows of other accounts in the same parts find no moments and drop out.
+        part_rows = all_rows.filter(F.col("part").isin(parts) & (F.col("batch") <= batch_id))
         their_moments = keep_keys(merged, keys, [GROUP])
-        fresh = _score(their_rows, their_moments, ddof)
+        fresh = _score(part_rows, their_moments, ddof)
         fresh.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(d["results"])
 
