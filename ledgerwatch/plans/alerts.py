@@ -9,7 +9,7 @@ from ledgerwatch.functions import clean_amount, parse_day_first, strip_unicode_w
 from ledgerwatch.functions.text import UNICODE_WS_CHARS
 from ledgerwatch.operators import report
 from ledgerwatch.operators.joins import lookup_join
-from ledgerwatch.operators.rules import DEFAULT_AMOUNT_THRESHOLD, DEFAULT_Z_THRESHOLD, classify, with_rule_flags
+from ledgerwatch.operators.rules import DEFAULT_AMOUNT_THRESHOLD, DEFAULT_Z_THRESHOLD, classify, flagged
 from ledgerwatch.operators.scoring import GROUP, account_group, score_transactions, zscore
 from ledgerwatch.plans import _sql as q
 from ledgerwatch.plans.transactions import LENIENT_DETECTION_SQL
@@ -110,14 +110,18 @@ def anomaly_rates(txn: DataFrame, z_threshold: float = DEFAULT_Z_THRESHOLD, amou
     Every transaction with a usable amount counts once under each of these
     ``dimension`` s; a missing or empty value is NULL.
     """
-    rows = txn.select("account_id", "amount", "txn_time", "txn_type", "merchant", "location")
-    flagged = F.col("_z_flag") | F.col("_amount_flag")
-    scored = with_rule_flags(score_transactions(rows, **join_options), z_threshold=z_threshold, amount_threshold=amount_threshold)
+    rows = txn.select("account_id", clean_amount("amount").alias("amount"), "txn_time", "txn_type", "merchant", "location")
+    fires = flagged(zscore(), z_threshold=z_threshold, amount_threshold=amount_threshold)
+    anomalies = score_transactions(rows, keep=fires, tested=["amount"], **join_options).filter(fires)
     values = {"all": F.lit("all"), "month": F.date_format(parse_day_first("txn_time"), "yyyy-MM"), "txn_type": F.lower(strip_unicode_ws("txn_type")),
               "merchant": F.col("merchant"), "location": F.col("location")}
     entries = F.array(*[F.struct(F.lit(name).alias("dimension"), F.nullif(value, F.lit("")).alias("value")) for name, value in values.items()])
-    counted = scored.select(F.when(flagged, F.col("amount")).alias("flagged"), F.inline(entries)).groupBy("dimension", "value").agg(
-        F.count(F.lit(1)).alias("transactions"), F.count("flagged").alias("anomalies"), F.coalesce(F.sum("flagged"), F.lit(0.0)).alias("anomaly_amount"))
+    # Only the anomalies need their accounts' statistics; all transactions are counted as they are read.
+    every = rows.select(F.col("amount").isNotNull().cast("int").alias("usable"), F.lit(None).cast("double").alias("flagged"), F.inline(entries))
+    found = anomalies.select(F.lit(0).alias("usable"), F.col("amount").alias("flagged"), F.inline(entries))
+    counted = every.unionByName(found).groupBy("dimension", "value").agg(
+        F.sum("usable").alias("transactions"), F.count("flagged").alias("anomalies"), F.coalesce(F.sum("flagged"), F.lit(0.0)).alias("anomaly_amount"))
+    counted = counted.filter(F.col("transactions") > 0)
     return counted.select("dimension", "value", "transactions", "anomalies", (F.col("anomalies") / F.col("transactions")).alias("anomaly_share"), "anomaly_amount")
 
 

@@ -42,6 +42,7 @@ def whole_rows(spark, monkeypatch):
     (transactions.anomaly_detail_text, 1),
     (detection.streaming_lenient_detection, 1),
     (detection.streaming_label_counts, 2),
+    (alerts.anomaly_rate_report, None),
 ])
 def test_only_anomalies_are_joined_as_whole_rows(spark, tables, whole_rows, job, rows):
     found = job(spark, tables)
