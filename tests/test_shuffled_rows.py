@@ -50,6 +50,13 @@ def test_only_anomalies_are_joined_as_whole_rows(spark, tables, whole_rows, job,
     assert rows in (None, found.count())
 
 
+def test_only_repeated_transactions_are_grouped(spark, tables, monkeypatch):
+    seen, last = [], ledger.last_deliveries
+    monkeypatch.setattr(ledger, "last_deliveries", lambda typed: (seen.append(typed.count()), last(typed))[1])
+    assert ledger.transaction_ledger_job(spark, tables).count() == 482
+    assert seen == [2]
+
+
 def test_may_match_loses_no_key(spark):
     facts = spark.range(20000).selectExpr("nullif(id, 7) AS k", "cast(id AS string) AS t")
     keys = facts.filter("k % 3 = 0 OR k IS NULL")
