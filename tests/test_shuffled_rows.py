@@ -57,6 +57,14 @@ def test_only_repeated_transactions_are_grouped(spark, tables, monkeypatch):
     assert seen == [2]
 
 
+@pytest.mark.parametrize("job, found", [(ledger.transaction_burst_job, 1)])
+def test_only_close_transactions_are_compared(spark, tables, monkeypatch, job, found):
+    seen, previous = [], ledger.with_previous
+    monkeypatch.setattr(ledger, "with_previous", lambda rows, *args: (seen.append(rows.count()), previous(rows, *args))[1])
+    assert job(spark, tables).count() == found
+    assert seen == [3]
+
+
 def test_may_match_loses_no_key(spark):
     facts = spark.range(20000).selectExpr("nullif(id, 7) AS k", "cast(id AS string) AS t")
     keys = facts.filter("k % 3 = 0 OR k IS NULL")
