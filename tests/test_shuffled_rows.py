@@ -57,7 +57,7 @@ def test_only_repeated_transactions_are_grouped(spark, tables, monkeypatch):
     assert seen == [2]
 
 
-@pytest.mark.parametrize("job, found", [(ledger.transaction_burst_job, 1)])
+@pytest.mark.parametrize("job, found", [(ledger.transaction_burst_job, 1), (ledger.double_charge_detection_job, 2)])
 def test_only_close_transactions_are_compared(spark, tables, monkeypatch, job, found):
     seen, previous = [], ledger.with_previous
     monkeypatch.setattr(ledger, "with_previous", lambda rows, *args: (seen.append(rows.count()), previous(rows, *args))[1])
