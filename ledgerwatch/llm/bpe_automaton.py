@@ -18,7 +18,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tokens import slices, tokenizer_json
+from ledgerwatch.llm.workers import kept
 from ledgerwatch.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -171,10 +171,9 @@ class WordBpe:
         return " ".join(map(self._labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
 def word_bpe(definition: str) -> WordBpe:
     """The worker's compiled automaton, kept from task to task."""
-    return WordBpe(definition)
+    return kept(WordBpe, definition)
 
 
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,6 +35,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.components import connected_components
 from ledgerwatch.llm.tokens import slices
+from ledgerwatch.llm.workers import kept
 from ledgerwatch.operators.joins import lookup_join
 from ledgerwatch.session import materialize
 from ledgerwatch.sources.tables import read_table
@@ -98,10 +98,9 @@ class Shingler:
         return least
 
 
-@lru_cache(maxsize=1)
 def shingler() -> Shingler:
     """The worker's shingler, kept from task to task."""
-    return Shingler()
+    return kept(Shingler)
 
 
 def signatures(docs: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.workers import let_go
 from ledgerwatch.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -148,6 +149,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_LAB
     return train([r["text"] for r in rows], [int(r["quality"]) for r in rows])
 
 
+def scores(batches: Iterator[pa.Array], weights: np.ndarray) -> Iterator[pa.Array]:
+    """The probability of label 1 for each text."""
+    let_go()
+    scorer = Scorer(weights)
+    for texts in batches:
+        yield pa.array([scorer.score(t) for start in range(0, len(texts), 500)
+                        for t in texts.slice(start, 500).to_pylist()], pa.float64())
+
+
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Append ``quality_score``, the probability of label 1, to ``docs``, one row per input row.
 
@@ -155,10 +165,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     text without words.
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(weights)
-        for texts in batches:
-            yield pa.array([scorer.score(t) for start in range(0, len(texts), 500)
-                            for t in texts.slice(start, 500).to_pylist()], pa.float64())
+        return scores(batches, weights)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn("quality_score", F.arrow_udf(run, "double")(F.col("text")))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.tokens import slices
+from ledgerwatch.llm.workers import let_go
 from ledgerwatch.operators.joins import keep_keys
 from ledgerwatch.session import materialize, scratch_path
 from ledgerwatch.sources.tables import read_table
@@ -126,6 +127,7 @@ def _repeated_units(docs: DataFrame, length: int) -> DataFrame:
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each bucket gets a core once from here. Places of cores that already repeat here go to buckets below 0."""
+        let_go()
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def packed() -> pa.RecordBatch:

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ledgerwatch.llm.workers import kept
+
 MAX_CACHED_PIECES = 1_000_000
 #: White space before a space, where a text must not be cut.
 _SPACE_AFTER_SPACE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}] "
@@ -96,10 +97,9 @@ class PieceEncoder:
         return [next(rare if s else plain) for s in spaced.to_pylist()]
 
 
-@lru_cache(maxsize=2)
 def piece_encoder(definition: str) -> PieceEncoder:
     """The worker's encoder for a tokenizer, kept from task to task."""
-    return PieceEncoder(definition)
+    return kept(PieceEncoder, definition)
 
 
 def slices(batch, rows: int = 500):
