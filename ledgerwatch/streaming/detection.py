@@ -32,6 +32,7 @@ from ledgerwatch.streaming import state as S
 from ledgerwatch.streaming.sources import parquet_stream, run_to_end
 
 ACCOUNT_PARTS = 64
+PART_SHARES = 16  #: tasks that may write rows of one part, as an account can hold many of them
 FLAT_COLUMNS = ["src_file", "src_line", *TXN_COLUMNS, "anomaly_types", "reason"]
 
 
@@ -70,7 +71,9 @@ def start_lenient_detection(spark: SparkSession, source: str, state_dir: str,
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         keyed = batch.withColumn(GROUP, account_group("account_id")).withColumn("part", _account_part())
-        keyed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        # Spark sorts each task's rows by part to write them. Dealt out first, a large batch is sorted in memory.
+        dealt = keyed.repartition("part", F.pmod("src_line", F.lit(PART_SHARES)))
+        dealt.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("part", "batch").parquet(d["rows"])
         all_rows = session.read.schema(row_schema).parquet(d["rows"])
         mine = all_rows.filter(F.col("batch") == batch_id)

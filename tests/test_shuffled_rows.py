@@ -50,6 +50,20 @@ def test_only_anomalies_are_joined_as_whole_rows(spark, tables, whole_rows, job,
     assert rows in (None, found.count())
 
 
+def test_rows_of_one_large_account_are_stored_by_several_tasks(spark, tmp_path):
+    rows = [("f1", i, "01-01-2024 10:00", f"t{i}", "AC1", "100", "M", "purchase", "Ulm") for i in range(200)]
+    spark.createDataFrame(rows, RAW).coalesce(1).write.parquet(f"{tmp_path}/txn_raw.parquet")
+    merge_small = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge_small)
+    spark.conf.set(merge_small, "false")  # 200 rows would go to one task
+    try:
+        detection.streaming_label_counts(spark, str(tmp_path), f"{tmp_path}/state")
+    finally:
+        spark.conf.set(merge_small, before)
+    stored = spark.read.parquet(f"{tmp_path}/state/rows")
+    assert stored.count() == 200 and len(stored.inputFiles()) > 1
+
+
 def test_only_repeated_transactions_are_grouped(spark, tables, monkeypatch):
     seen, last = [], ledger.last_deliveries
     monkeypatch.setattr(ledger, "last_deliveries", lambda typed: (seen.append(typed.count()), last(typed))[1])
