@@ -9,7 +9,7 @@ from ledgerwatch.functions import clean_amount, parse_day_first, strip_unicode_w
 from ledgerwatch.functions.text import UNICODE_WS_CHARS
 from ledgerwatch.operators import report
 from ledgerwatch.operators.joins import lookup_join
-from ledgerwatch.operators.rules import DEFAULT_AMOUNT_THRESHOLD, DEFAULT_Z_THRESHOLD, classify, flagged
+from ledgerwatch.operators.rules import DEFAULT_AMOUNT_THRESHOLD, DEFAULT_Z_THRESHOLD, classify, flagged, flagged_cells
 from ledgerwatch.operators.scoring import GROUP, account_group, score_transactions, zscore
 from ledgerwatch.plans import _sql as q
 from ledgerwatch.plans.transactions import LENIENT_DETECTION_SQL
@@ -112,7 +112,7 @@ def anomaly_rates(txn: DataFrame, z_threshold: float = DEFAULT_Z_THRESHOLD, amou
     """
     rows = txn.select("account_id", clean_amount("amount").alias("amount"), "txn_time", "txn_type", "merchant", "location")
     fires = flagged(zscore(), z_threshold=z_threshold, amount_threshold=amount_threshold)
-    anomalies = score_transactions(rows, keep=fires, tested=["amount"], **join_options).filter(fires)
+    anomalies = score_transactions(rows, keep=fires, tested=["amount"], cells=flagged_cells(z_threshold, amount_threshold), **join_options).filter(fires)
     values = {"all": F.lit("all"), "month": F.date_format(parse_day_first("txn_time"), "yyyy-MM"), "txn_type": F.lower(strip_unicode_ws("txn_type")),
               "merchant": F.col("merchant"), "location": F.col("location")}
     entries = F.array(*[F.struct(F.lit(name).alias("dimension"), F.nullif(value, F.lit("")).alias("value")) for name, value in values.items()])

@@ -50,6 +50,25 @@ def test_only_anomalies_are_joined_as_whole_rows(spark, tables, whole_rows, job,
     assert rows in (None, found.count())
 
 
+@pytest.mark.parametrize("job", [transactions.anomaly_detail_text, alerts.anomaly_rate_report])
+def test_ordinary_amounts_are_not_shuffled(spark, tables, whole_rows, monkeypatch, job):
+    seen, join = [], joins._salted_join
+    monkeypatch.setattr(joins, "_salted_join", lambda facts, *args: (seen.append(facts.count()), join(facts, *args))[1])
+    job(spark, tables).collect()
+    assert seen == [1, 1]
+
+
+@pytest.mark.parametrize("limits", [{}, {"z_threshold": 1.0, "amount_threshold": 300.0}, {"z_threshold": 0.0}, {"z_threshold": -1.0}])
+def test_every_flagged_amount_is_found_by_its_cell(spark, limits):
+    """Amounts of all sizes and signs, equal ones, single ones, and some whose sums or squares are too large for a number."""
+    groups = {"A": [*range(90, 120), 5000], "B": [*range(-120, -90), -5000], "C": [0.001 * i for i in range(30)] + [-9.5, 9.5], "D": [60000] * 3, "E": [7], "F": [50001],
+              "G": [1.7e308, 1.7e308, -1.7e308, 5], "H": [1e200, 2e200, 3], "": [10] * 20 + [10.01], None: [10] * 20}
+    rows = [("f1", i, None, None, account, repr(amount), None, None, None) for i, (account, amount) in enumerate((k, v) for k, values in groups.items() for v in values)]
+    txn = spark.createDataFrame([*rows, ("f1", 999, None, None, "A", "none", None, None, None)], RAW)
+    found = [sorted(r["src_line"] for r in transactions.lenient_detection(txn, broadcast_bytes=size, **limits).select("src_line").collect()) for size in (1 << 30, -1)]
+    assert found[0] == found[1] and len(found[0]) >= 8
+
+
 def test_rows_of_one_large_account_are_stored_by_several_tasks(spark, tmp_path):
     rows = [("f1", i, "01-01-2024 10:00", f"t{i}", "AC1", "100", "M", "purchase", "Ulm") for i in range(200)]
     spark.createDataFrame(rows, RAW).coalesce(1).write.parquet(f"{tmp_path}/txn_raw.parquet")
